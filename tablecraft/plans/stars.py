@@ -23,7 +23,7 @@ _NAMES = ["x", "y", "magnitude", "extra"]
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    f = F.transform(split_fields(F.col("line"), ","), lambda s: F.trim(s, " "))
+    f = F.transform(split_fields(F.col("line"), ","), lambda s: F.trim(s, F.lit(" ")))
     parsed = lines.select("line_id", "line", f.alias("_f")).select(
         "line_id",
         "line",

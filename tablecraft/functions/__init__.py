@@ -3,6 +3,7 @@
 from tablecraft.functions.text import (
     characters,
     drop_prefix,
+    emit_if,
     split_fields,
     split_outside_quotes,
     split_words,
@@ -13,6 +14,7 @@ from tablecraft.functions.times import log_timestamp, day_month_year_timestamp
 __all__ = [
     "characters",
     "drop_prefix",
+    "emit_if",
     "split_fields",
     "split_outside_quotes",
     "split_words",

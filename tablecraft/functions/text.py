@@ -50,9 +50,31 @@ def split_fields(value: Column | str, sep: str, keep_trailing: bool = True) -> C
     )
 
 
+# Marker written in place of separating spaces by the linear split below.
+_MARK = "\u0001"
+
+
 def split_outside_quotes(line: Column | str) -> Column:
-    """Fields of a log line: split at spaces outside double quotes; empty fields kept."""
-    return F.split(_col(line), OUTSIDE_QUOTES_SPACE, -1)
+    """Fields of a log line: split at spaces outside double quotes; empty fields kept.
+
+    A space separates fields when an even number of double quotes follows it
+    up to the end of the line.  Cutting the line at its quotes gives segments
+    ``0..m``; a space in segment ``j`` has ``m - j`` quotes after it, so the
+    spaces of every segment with even ``m - j`` are marked and the line is
+    split at the marks.  This is linear in the line length, unlike the
+    equivalent look-ahead pattern, which rescans the rest of the line at every
+    space; that pattern is still used for the rare line that already holds
+    the marker character.
+    """
+    line = _col(line)
+    segs = F.split(line, '"', -1)
+    last = F.size(segs) - 1
+    marked = F.transform(
+        segs,
+        lambda seg, j: F.when((last - j) % 2 == 0, F.replace(seg, F.lit(" "), F.lit(_MARK))).otherwise(seg),
+    )
+    linear = F.split(F.array_join(marked, '"'), _MARK, -1)
+    return F.when(F.instr(line, _MARK) > 0, F.split(line, OUTSIDE_QUOTES_SPACE, -1)).otherwise(linear)
 
 
 def characters(value: Column | str) -> Column:
@@ -66,3 +88,14 @@ def characters(value: Column | str) -> Column:
 def drop_prefix(value: Column | str, n: int) -> Column:
     """The string without its first ``n`` characters."""
     return F.substr(_col(value), F.lit(n + 1))
+
+
+def emit_if(row: Column, keep) -> Column:
+    """A generator yielding ``row``'s fields as columns when ``keep(row)`` holds, else nothing.
+
+    Use with ``select(..., emit_if(...))``.  Parsing jobs keep valid lines this
+    way instead of with a filter on parsed values: a filter would be pushed
+    below any repartition, and with its parse expression inlined, evaluated
+    before the lines are spread over tasks, once per reference.
+    """
+    return F.inline(F.filter(F.array(row), keep))

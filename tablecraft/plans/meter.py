@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions import day_month_year_timestamp, split_fields, strict_double
+from tablecraft.functions import day_month_year_timestamp, emit_if, split_fields, strict_double
 from tablecraft.session import table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
@@ -46,10 +46,10 @@ def _stamped(lines: DataFrame) -> DataFrame:
 
 def parse_meter(lines: DataFrame) -> DataFrame:
     """One typed reading per (meter_id, ts); the last-arrived line wins."""
-    stamped = _stamped(lines).where(F.col("ts").isNotNull())
-    typed = stamped.select(
-        "meter_id", "ts", "line_id", *[strict_double(F.get("_f", i + 2)).alias(m) for i, m in enumerate(MEASURES)]
+    row = F.struct(
+        F.col("ts"), *[strict_double(F.get("_f", i + 2)).alias(m) for i, m in enumerate(MEASURES)]
     )
+    typed = _stamped(lines).select("meter_id", "line_id", emit_if(row, lambda r: r["ts"].isNotNull()))
     latest = typed.groupBy("meter_id", "ts").agg(F.max(F.struct("line_id", *MEASURES)).alias("_r"))
     return latest.select("meter_id", "ts", *[F.col(f"_r.{m}").alias(m) for m in MEASURES])
 

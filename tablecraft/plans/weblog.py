@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions import drop_prefix, log_timestamp, signed_whole, split_outside_quotes
+from tablecraft.functions import drop_prefix, emit_if, log_timestamp, signed_whole, split_outside_quotes
 from tablecraft.operators.ordered import max_before, with_index
 from tablecraft.operators.ranking import top_k
 from tablecraft.operators.sampling import sample_distinct, sample_with_replacement
@@ -44,10 +44,9 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     first token without the opening quote, case kept; ``status`` stays text;
     ``bytes`` is NULL unless field 7 is a whole number.
     """
-    fields = _with_fields(lines).where(F.size("_f") == FIELD_COUNT)
     request = F.get("_f", 5)
-    return fields.select(
-        "line_id",
+    row = F.struct(
+        F.size("_f").alias("_n"),
         F.get("_f", 0).alias("host"),
         log_timestamp(F.get("_f", 3)).alias("ts"),
         drop_prefix(F.substring_index(request, " ", 1), 1).alias("method"),
@@ -55,6 +54,8 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         F.get("_f", 6).alias("status"),
         signed_whole(F.get("_f", 7)).alias("bytes"),
     )
+    parsed = _with_fields(lines).select("line_id", emit_if(row, lambda r: r["_n"] == FIELD_COUNT))
+    return parsed.drop("_n")
 
 
 def access_log_rejects(lines: DataFrame) -> DataFrame:

@@ -43,7 +43,18 @@ def raw_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read landing table ``name`` from ``base_dir`` with its declared schema."""
-    schema = RAW_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(raw_path(base_dir, name))
+def read_raw(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read landing table ``name`` from ``base_dir`` with its declared schema.
+
+    Parsing a line costs far more than reading it.  When the scan yields fewer
+    partitions than the cluster has task slots (a table written as one large
+    row group, for instance), ``spread`` deals the lines round-robin over all
+    slots first.  A large table already scans as many partitions and is left
+    alone, so no extra shuffle is added where the scan is already parallel.
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(base_dir, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df

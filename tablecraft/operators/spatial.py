@@ -197,12 +197,19 @@ def _hull_indices(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
 
 
 def _reduce_to_hull(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Hull vertices of a batch; coincident points keep only their smallest id."""
+    """Hull vertices of a batch.
+
+    Coincident points keep their two smallest ids: the smallest decides ties,
+    the second is needed only when every point shares one position.
+    """
     if pdf.empty:
         return pdf
-    pdf = pdf.sort_values(["x", "y", "id"]).drop_duplicates(["x", "y"], keep="first")
-    idx = _hull_indices(pdf["x"].to_numpy(), pdf["y"].to_numpy())
-    return pdf.iloc[idx][["id", "x", "y"]]
+    pdf = pdf.sort_values(["x", "y", "id"])
+    firsts = pdf.drop_duplicates(["x", "y"], keep="first")
+    idx = _hull_indices(firsts["x"].to_numpy(), firsts["y"].to_numpy())
+    vertices = firsts.iloc[idx][["x", "y"]]
+    keep = pdf.groupby(["x", "y"], sort=False).head(2)
+    return keep.merge(vertices, on=["x", "y"])[["id", "x", "y"]]
 
 
 def _partial_hulls(batches):
@@ -222,13 +229,15 @@ def _farthest_in_hull(batches):
     frames = [b for b in batches if not b.empty]
     if not frames:
         return
-    hull = _reduce_to_hull(pd.concat(frames, ignore_index=True)).reset_index(drop=True)
+    merged = _reduce_to_hull(pd.concat(frames, ignore_index=True))
+    hull = merged.sort_values(["x", "y", "id"]).drop_duplicates(["x", "y"], keep="first").reset_index(drop=True)
     ids = hull["id"].to_numpy(dtype=object)
     xs = hull["x"].to_numpy()
     ys = hull["y"].to_numpy()
     n = len(ids)
     if n == 1:
-        yield pd.DataFrame({"id_a": [ids[0]], "id_b": [ids[0]], "distance": [0.0]})
+        both = sorted(merged["id"])[:2]
+        yield pd.DataFrame({"id_a": [both[0]], "id_b": [both[-1]], "distance": [0.0]})
         return
     best_d, best_pair = -1.0, None
     chunk = max(1, 4_000_000 // n)
@@ -241,15 +250,9 @@ def _farthest_in_hull(batches):
         if top < best_d:
             continue
         for i, j in zip(*np.nonzero(d == top)):
-            a, b = sorted((ids[start + i], ids[j]))
-            if a == b:
-                continue
-            cand = (a, b)
-            if top > best_d or best_pair is None or cand < best_pair:
+            cand = tuple(sorted((ids[start + i], ids[j])))
+            if top > best_d or cand < best_pair:
                 best_d, best_pair = float(top), cand
-    if best_pair is None:
-        yield pd.DataFrame({"id_a": [min(ids)], "id_b": [min(ids)], "distance": [0.0]})
-        return
     yield pd.DataFrame({"id_a": [best_pair[0]], "id_b": [best_pair[1]], "distance": [best_d]})
 
 

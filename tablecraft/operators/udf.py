@@ -1,0 +1,57 @@
+"""Extension points for callers' own Python logic, all Arrow-batched.
+
+Built-in Column expressions stay the first choice; these wrap the pandas
+paths for logic that has no built-in equivalent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def map_udf(df: DataFrame, fn: Callable[..., pd.Series], cols: Sequence[str], dtype: T.DataType | str, out: str) -> DataFrame:
+    """Add ``out = fn(*series)`` computed on Arrow batches by a scalar pandas UDF."""
+    udf = F.pandas_udf(fn, dtype)
+    return df.withColumn(out, udf(*[F.col(c) for c in cols]))
+
+
+def map_partitions(
+    df: DataFrame, fn: Callable[[int, pd.DataFrame], pd.DataFrame], schema: T.StructType | str
+) -> DataFrame:
+    """Apply ``fn(partition_index, batch)`` to every Arrow batch of every partition."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = TaskContext.get().partitionId()
+        for batch in batches:
+            yield fn(index, batch)
+
+    return df.mapInPandas(run, schema)
+
+
+def reduce_udf(
+    df: DataFrame,
+    keys: Sequence[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: T.StructType | str,
+) -> DataFrame:
+    """Reduce rows per key with an associative, commutative ``fn`` (pandas frame to one row per key).
+
+    ``fn`` receives rows of one key and returns them reduced.  It runs first on
+    every batch (a map-side combine: a hot key reaches the shuffle as one row
+    per batch), then once per key over the partial results.
+    """
+    keys = list(keys)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not batch.empty:
+                yield pd.concat([fn(g) for _, g in batch.groupby(keys, sort=False, dropna=False)], ignore_index=True)
+
+    pre = df.mapInPandas(partial, schema)
+    return pre.groupBy(*keys).applyInPandas(fn, schema)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import day_month_year_timestamp, emit_if, split_fields, strict_double
+from tablecraft.operators.relational import fold_sum, two_level_aggregate
 from tablecraft.session import table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
@@ -219,25 +220,20 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
 
 def monthly_peak_sum(readings: DataFrame, zero: float = 0.0) -> DataFrame:
     """Two-level aggregate: per day greatest(zero, max power), then zero + sum per month."""
-    daily = readings.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
-        F.greatest(F.lit(zero), F.max(POWER)).alias("peak")
-    )
-    return daily.groupBy("meter_id", F.year("day").alias("year"), F.month("day").alias("month")).agg(
-        F.count(F.lit(1)).alias("days"), (F.lit(zero) + F.sum("peak")).alias("peak_sum")
+    days = readings.select("meter_id", F.to_date("ts").alias("day"), POWER).select(
+        "meter_id", F.year("day").alias("year"), F.month("day").alias("month"), "day", POWER
     )
+    out = two_level_aggregate(days, POWER, zero, "day", ["meter_id", "year", "month"], out="peak_sum")
+    return out.select("meter_id", "year", "month", F.col("buckets").alias("days"), "peak_sum")
 
 
 def bucketed_fold_total(readings: DataFrame, zero: float = 1.0) -> DataFrame:
-    """Fold with a zero applied once per day bucket and once overall, per meter."""
-    buckets = readings.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
-        (F.lit(zero) + F.coalesce(F.sum(POWER), F.lit(0.0))).alias("folded")
-    )
-    return buckets.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("buckets"), (F.lit(zero) + F.sum("folded")).alias("total")
-    )
+    """Fold with a zero applied once per day bucket and once more overall, per meter."""
+    return fold_sum(readings.withColumn("day", F.to_date("ts")), POWER, zero, "day", ["meter_id"])
 
 
 def power_summary(readings: DataFrame) -> DataFrame:
+    """Per meter: n, mean, sample stddev, min and max of non-NULL active power."""
     return readings.groupBy("meter_id").agg(
         F.count(POWER).alias("n"),
         F.avg(POWER).alias("mean"),

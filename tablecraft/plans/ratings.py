@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import signed_whole, split_fields, strict_double, whole_number
 from tablecraft.operators.ranking import top_k, top_k_per_key
+from tablecraft.operators.relational import concat_by_key
 from tablecraft.session import checkpoint_dir, table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
@@ -166,9 +167,10 @@ def rating_text(rating: F.Column) -> F.Column:
 
 def rating_strings_by_user(ratings: DataFrame) -> DataFrame:
     """Each user's ratings joined as text with no separator, by ts (NULL first) then line_id."""
-    keyed = F.struct(F.col("ts").isNotNull().alias("_has"), "ts", "line_id", rating_text(F.col("rating")).alias("t"))
-    per_user = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list(keyed)).alias("_h"))
-    return per_user.select("user", "n", F.array_join(F.transform("_h", lambda s: s["t"]), "").alias("history"))
+    texts = ratings.withColumn("_t", rating_text(F.col("rating")))
+    joined = concat_by_key(texts, ["user"], "_t", ["ts", "line_id"], out="history")
+    counts = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(joined, "user").select("user", "n", "history")
 
 
 def user_rating_history(current: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
@@ -258,18 +260,19 @@ def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10) -> DataFr
     """Every user's ``k`` best-scored items among those the user has not rated.
 
     Fetching ``k`` plus the user's history size is exact.  Users are grouped by
-    history size (powers of two), so one heavy user does not make every
-    request fetch its long list.
+    history size in powers of four, and each group fetches ``k`` plus its
+    largest possible history, so one heavy user does not make every request
+    fetch its long list, and the number of scoring jobs stays logarithmic.
     """
     history = current.groupBy("user").agg(F.count(F.lit(1)).alias("h"))
-    size_class = F.ceil(F.log2(F.col("h") + 1)).cast("int")
+    size_class = F.ceil(F.log(4.0, F.col("h") + 1)).cast("int")
     history = history.withColumn("c", size_class)
-    # at most ~31 classes, one small row each
+    # at most 16 classes, one small row each
     classes = sorted(r["c"] for r in history.select("c").distinct().collect())
     parts = []
     for c in classes:
         users = history.where(F.col("c") == c).select("user")
-        parts.append(model.recommendForUserSubset(users, k + 2**c))
+        parts.append(model.recommendForUserSubset(users, k + 4**c))
     if not parts:
         return recommend(model, k).limit(0)
     fetched = parts[0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import finite_double, split_fields
 from tablecraft.operators.ranking import top_k
+from tablecraft.operators.relational import describe, histogram, hit_rate
 from tablecraft.operators.spatial import farthest_pair as farthest_pair_of
 from tablecraft.operators.spatial import neighbour_counts, radius_pairs
 from tablecraft.session import table_path
@@ -48,13 +49,7 @@ def point_rejects(lines: DataFrame) -> DataFrame:
 
 
 def magnitude_summary(points: DataFrame) -> DataFrame:
-    return points.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("magnitude").alias("mean"),
-        F.stddev_samp("magnitude").alias("stddev"),
-        F.min("magnitude").alias("min"),
-        F.max("magnitude").alias("max"),
-    )
+    return describe(points, "magnitude")
 
 
 def brightest(points: DataFrame) -> DataFrame:
@@ -63,13 +58,8 @@ def brightest(points: DataFrame) -> DataFrame:
 
 
 def magnitude_histogram(points: DataFrame, width: float = 1.0) -> DataFrame:
-    """Counts per bin: magnitude / ``width`` truncated toward zero; empty bins absent."""
-    scaled = F.col("magnitude") if width == 1.0 else F.col("magnitude") / F.lit(width)
-    return (
-        points.groupBy(scaled.try_cast("bigint").alias("bin"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("bin")
-    )
+    """Counts per whole-magnitude bin (truncated toward zero); empty bins absent."""
+    return histogram(points, "magnitude", width)
 
 
 def densest(points: DataFrame, radius: float = 10.0, k: int = 10) -> DataFrame:
@@ -81,13 +71,6 @@ def neighbour_pairs(points: DataFrame, radius: float = 10.0) -> DataFrame:
     return radius_pairs(points, radius)
 
 
-def hit_rate(points: DataFrame, predicate, scale: float = 1.0) -> DataFrame:
-    """Share of rows meeting ``predicate``, scaled; NULL for an empty table."""
-    return points.agg(F.count(F.lit(1)).alias("n"), F.count_if(predicate).alias("hits")).withColumn(
-        "share", F.lit(scale) * F.try_divide(F.col("hits"), F.col("n"))
-    )
-
-
 def star_catalogue_report(points: DataFrame, radius: float = 10.0, k: int = 10) -> DataFrame:
     """Summary, brightest object, histogram, farthest pair and densest objects as one table."""
     s = magnitude_summary(points)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions import drop_prefix, emit_if, log_timestamp, signed_whole, split_outside_quotes
 from tablecraft.operators.ordered import max_before, with_index
 from tablecraft.operators.ranking import top_k
+from tablecraft.operators.relational import collect_by_key
 from tablecraft.operators.sampling import sample_distinct, sample_with_replacement
 from tablecraft.session import table_path
 from tablecraft.sources.store import overwrite_table
@@ -207,7 +208,7 @@ def error_share_by_day(log: DataFrame) -> DataFrame:
 
 
 def host_status_sets(log: DataFrame) -> DataFrame:
-    return log.groupBy("host").agg(F.array_sort(F.collect_set("status")).alias("statuses"))
+    return collect_by_key(log, ["host"], "status", out="statuses", distinct=True)
 
 
 def numbered_requests(log: DataFrame) -> DataFrame:

@@ -55,31 +55,40 @@ def _offset_array(offsets: list[tuple]) -> Column:
     )
 
 
+# Offsets to a cell itself and half of its neighbours: every pair of adjacent
+# cells is covered exactly once, in one direction.
+_HALF_BLOCK = [(0, 0), (1, -1), (1, 0), (1, 1), (0, 1)]
+
+
 def radius_pairs(
     points: DataFrame, radius: float, id_col: str = "id", x: str = "x", y: str = "y"
 ) -> DataFrame:
     """Every unordered pair of distinct ids closer than ``radius``: ``id_a < id_b``, distance.
 
-    Points must have finite coordinates and unique ids.
+    Points must have finite coordinates and unique ids.  One side is copied
+    to its own cell and half of the neighbouring cells (five copies rather
+    than nine), so each pair of cells meets once; within one cell the pair
+    is kept in id order.
     """
     _check_radius(radius)
     a = _cells(points, radius, id_col, x, y)
-    block = _offset_array([(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     b = (
         _cells(points, radius, id_col, x, y)
-        .withColumn("o", F.explode(block))
+        .withColumn("o", F.explode(_offset_array(_HALF_BLOCK)))
         .select(
             F.col("id").alias("id_b"),
             F.col("x").alias("xb"),
             F.col("y").alias("yb"),
+            ((F.col("o.dx") == 0) & (F.col("o.dy") == 0)).alias("same"),
             (F.col("cx") + F.col("o.dx")).alias("cx"),
             (F.col("cy") + F.col("o.dy")).alias("cy"),
         )
     )
-    joined = a.join(b, ["cx", "cy"]).where(F.col("id") < F.col("id_b"))
+    joined = a.join(b, ["cx", "cy"]).where(~F.col("same") | (F.col("id") < F.col("id_b")))
     d = distance(F.col("x"), F.col("y"), F.col("xb"), F.col("yb"))
-    return joined.select(F.col("id").alias("id_a"), "id_b", d.alias("distance")).where(
-        F.col("distance") < F.lit(radius)
+    close = joined.select("id", "id_b", d.alias("distance")).where(F.col("distance") < F.lit(radius))
+    return close.select(
+        F.least("id", "id_b").alias("id_a"), F.greatest("id", "id_b").alias("id_b"), "distance"
     )
 
 
@@ -256,16 +265,25 @@ def _farthest_in_hull(batches):
     yield pd.DataFrame({"id_a": [best_pair[0]], "id_b": [best_pair[1]], "distance": [best_d]})
 
 
+# Partial hulls merged per task at each level of the reduction tree.
+_HULL_FAN_IN = 64
+
+
 def farthest_pair(points: DataFrame, id_col: str = "id", x: str = "x", y: str = "y") -> DataFrame:
     """The pair of points farthest apart: ``id_a <= id_b`` (text order), distance.
 
     Ties go to the smallest ``(id_a, id_b)``; a single point pairs with itself at 0.
-    Every task first keeps only the hull of its own points; the candidates of
-    all tasks (a few dozen per task for ordinary data) are merged in one final
-    task, which takes the hull again and compares its vertices.
+    Every task first keeps only the hull of its own points.  Hulls are then
+    merged in a tree, ``_HULL_FAN_IN`` tasks' candidates per task and level,
+    so no task receives more than a bounded number of partial hulls; the last
+    level takes the global hull and compares its vertices.
     """
     pts = points.select(
         F.col(id_col).cast("string").alias("id"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
     candidates = pts.mapInPandas(_partial_hulls, _HULL_SCHEMA)
+    parts = max(1, pts.rdd.getNumPartitions())
+    while parts > _HULL_FAN_IN:
+        parts = -(-parts // _HULL_FAN_IN)
+        candidates = candidates.repartition(parts).mapInPandas(_partial_hulls, _HULL_SCHEMA)
     return candidates.repartition(1).mapInPandas(_farthest_in_hull, _PAIR_SCHEMA)

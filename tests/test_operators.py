@@ -140,3 +140,16 @@ def test_farthest_pair_equals_brute_force(spark, xy):
     row = farthest_pair(df).first()
     assert (row["id_a"], row["id_b"]) == (best[1], best[2])
     assert math.isclose(row["distance"], -best[0], rel_tol=1e-15)
+
+
+def test_farthest_pair_tree_reduction_over_many_partitions(spark):
+    rnd = random.Random(11)
+    pts = [(f"s{i:04d}", rnd.uniform(-100, 100), rnd.uniform(-100, 100)) for i in range(1500)]
+    df = spark.createDataFrame(pts, "id string, x double, y double").repartition(150)
+    best = max(
+        (math.sqrt((a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2), tuple(sorted((a[0], b[0]))))
+        for i, a in enumerate(pts)
+        for b in pts[i + 1 :]
+    )
+    row = farthest_pair(df).first()
+    assert (row["id_a"], row["id_b"]) == best[1] and math.isclose(row["distance"], best[0], rel_tol=1e-12)

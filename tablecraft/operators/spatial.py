@@ -233,13 +233,53 @@ def _partial_hulls(batches):
         yield hull
 
 
+# Hulls up to this many vertices compare all vertex pairs; larger ones use antipodal candidates.
+_ALL_PAIRS_MAX = 2000
+
+
+def _antipodal_candidates(xs: np.ndarray, ys: np.ndarray, eps: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
+    """Vertex pairs of a convex polygon (counter-clockwise) that admit parallel supporting lines.
+
+    Vertex ``i`` supports the polygon for outward normal angles between those
+    of its two edges; ``j`` is antipodal to ``i`` when its range meets ``i``'s
+    range turned by pi.  Every farthest pair is antipodal, and a convex
+    polygon has O(n) antipodal pairs.  Ranges are widened by ``eps`` so that
+    rounding never loses a pair; extra candidates only cost a distance each.
+    """
+    n = len(xs)
+    ex = np.roll(xs, -1) - xs
+    ey = np.roll(ys, -1) - ys
+    normal = np.unwrap(np.arctan2(-ex, ey))  # angle of edge i's outward normal, increasing
+    if normal[-1] < normal[0]:
+        normal = normal[::-1]  # not expected for counter-clockwise input
+    start = np.roll(normal, 1)  # vertex i supports angles [normal[i-1], normal[i]]
+    start[0] = normal[-1] - 2 * np.pi
+    two_pi = 2 * np.pi
+    # ends of vertex ranges over three turns, so shifted windows never wrap
+    ends = np.concatenate([normal - two_pi, normal, normal + two_pi])
+    starts = np.concatenate([start - two_pi, start, start + two_pi])
+    owner = np.concatenate([np.arange(n)] * 3)
+    lo = start + np.pi - eps
+    hi = normal + np.pi + eps
+    first = np.searchsorted(ends, lo, side="left")
+    last = np.searchsorted(starts, hi, side="right")
+    ia, ib = [], []
+    for i in range(n):
+        js = owner[first[i]:last[i]]
+        ia.append(np.full(len(js), i))
+        ib.append(js)
+    return np.concatenate(ia), np.concatenate(ib)
+
+
 def _farthest_in_hull(batches):
     """Final step: global hull, then the farthest pair among its vertices."""
     frames = [b for b in batches if not b.empty]
     if not frames:
         return
     merged = _reduce_to_hull(pd.concat(frames, ignore_index=True))
-    hull = merged.sort_values(["x", "y", "id"]).drop_duplicates(["x", "y"], keep="first").reset_index(drop=True)
+    firsts = merged.sort_values(["x", "y", "id"]).drop_duplicates(["x", "y"], keep="first")
+    order = _hull_indices(firsts["x"].to_numpy(), firsts["y"].to_numpy())
+    hull = firsts.iloc[order].reset_index(drop=True)
     ids = hull["id"].to_numpy(dtype=object)
     xs = hull["x"].to_numpy()
     ys = hull["y"].to_numpy()
@@ -248,21 +288,18 @@ def _farthest_in_hull(batches):
         both = sorted(merged["id"])[:2]
         yield pd.DataFrame({"id_a": [both[0]], "id_b": [both[-1]], "distance": [0.0]})
         return
-    best_d, best_pair = -1.0, None
-    chunk = max(1, 4_000_000 // n)
-    for start in range(0, n, chunk):
-        stop = min(n, start + chunk)
-        dx = xs[start:stop, None] - xs[None, :]
-        dy = ys[start:stop, None] - ys[None, :]
-        d = np.sqrt(dx * dx + dy * dy)
-        top = d.max()
-        if top < best_d:
-            continue
-        for i, j in zip(*np.nonzero(d == top)):
-            cand = tuple(sorted((ids[start + i], ids[j])))
-            if top > best_d or cand < best_pair:
-                best_d, best_pair = float(top), cand
-    yield pd.DataFrame({"id_a": [best_pair[0]], "id_b": [best_pair[1]], "distance": [best_d]})
+    if n <= _ALL_PAIRS_MAX:
+        ia, ib = np.triu_indices(n, k=1)
+    else:
+        ia, ib = _antipodal_candidates(xs, ys)
+        keep = ia != ib
+        ia, ib = ia[keep], ib[keep]
+    dx = xs[ia] - xs[ib]
+    dy = ys[ia] - ys[ib]
+    d = np.sqrt(dx * dx + dy * dy)
+    top = d.max()
+    best = min(tuple(sorted((ids[i], ids[j]))) for i, j in zip(ia[d == top], ib[d == top]))
+    yield pd.DataFrame({"id_a": [best[0]], "id_b": [best[1]], "distance": [float(top)]})
 
 
 # Partial hulls merged per task at each level of the reduction tree.

@@ -153,3 +153,24 @@ def test_farthest_pair_tree_reduction_over_many_partitions(spark):
     )
     row = farthest_pair(df).first()
     assert (row["id_a"], row["id_b"]) == best[1] and math.isclose(row["distance"], best[0], rel_tol=1e-12)
+
+
+def test_farthest_pair_on_a_large_hull_equals_brute_force(spark):
+    import numpy as np
+
+    from tablecraft.operators import spatial
+
+    rnd = np.random.default_rng(5)
+    for n, noise in ((6000, 0.0), (5000, 1e-3)):
+        angles = rnd.uniform(0, 2 * np.pi, n)
+        xs = np.round(1000 * np.cos(angles) + rnd.normal(0, noise, n), 6)
+        ys = np.round(700 * np.sin(angles) + rnd.normal(0, noise, n), 6)
+        ids = np.array([f"c{i:05d}" for i in range(n)], dtype=object)
+        d = np.sqrt((xs[:, None] - xs[None, :]) ** 2 + (ys[:, None] - ys[None, :]) ** 2)
+        top = d.max()
+        want = min(tuple(sorted((ids[i], ids[j]))) for i, j in zip(*np.nonzero(d == top)) if i != j)
+        df = spark.createDataFrame(list(zip(ids.tolist(), xs.tolist(), ys.tolist())), "id string, x double, y double")
+        row = farthest_pair(df.repartition(6)).first()
+        assert (row["id_a"], row["id_b"]) == want and row["distance"] == top
+        order = spatial._hull_indices(xs, ys)
+        assert len(order) > spatial._ALL_PAIRS_MAX

@@ -94,3 +94,30 @@ def zip_rows(a: DataFrame, b: DataFrame, order_a: str, order_b: str) -> DataFram
     if na != nb:
         raise ValueError(f"zip_rows needs equal sizes, got {na} and {nb}")
     return ia.join(ib, "_pos").drop("_pos")
+
+
+def consecutive_pairs(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
+    """Every pair of consecutive timestamps per key: ``keys..., prev_ts, ts``.
+
+    Ordering a hot key's whole history in one window would put it in one
+    task.  Instead pairs are found at three levels, each window bounded by
+    time rather than by data volume: inside each (key, minute); between the
+    minutes of each (key, day), from per-minute first/last times (at most
+    1440 rows a window); and between days, from per-day first/last times.
+    Equal timestamps form pairs with a zero gap.  NULL timestamps are ignored.
+    """
+    r = df.where(F.col(ts).isNotNull()).select(
+        *keys,
+        F.col(ts).alias("_t"),
+        F.to_date(ts).alias("_day"),
+        F.date_trunc("minute", F.col(ts)).alias("_min"),
+    )
+    w1 = Window.partitionBy(*keys, "_min").orderBy("_t")
+    inner = r.select(*keys, F.lag("_t").over(w1).alias("prev_ts"), F.col("_t").alias("ts"))
+    per_min = r.groupBy(*keys, "_day", "_min").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    w2 = Window.partitionBy(*keys, "_day").orderBy("_min")
+    mid = per_min.select(*keys, F.lag("_last").over(w2).alias("prev_ts"), F.col("_first").alias("ts"))
+    per_day = per_min.groupBy(*keys, "_day").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    w3 = Window.partitionBy(*keys).orderBy("_day")
+    outer = per_day.select(*keys, F.lag("_last").over(w3).alias("prev_ts"), F.col("_first").alias("ts"))
+    return inner.unionByName(mid).unionByName(outer).where(F.col("prev_ts").isNotNull())

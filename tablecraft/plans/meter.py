@@ -128,6 +128,20 @@ def hourly_profile(readings: DataFrame) -> DataFrame:
     )
 
 
+def voltage_profile(readings: DataFrame) -> DataFrame:
+    """Per meter and hour of day: readings with a voltage, and its mean, minimum and maximum."""
+    return (
+        readings.where(F.col("voltage").isNotNull())
+        .groupBy("meter_id", F.hour("ts").cast("int").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("voltage").alias("mean_voltage"),
+            F.min("voltage").alias("min_voltage"),
+            F.max("voltage").alias("max_voltage"),
+        )
+    )
+
+
 def channel_overlap(readings: DataFrame, a: str = "sub_metering_1", b: str = "sub_metering_2") -> DataFrame:
     """Per meter and day: paired readings, readings with both channels on, and their correlation.
 
@@ -317,6 +331,10 @@ def hourly_profile_job(spark, base_dir):
     return hourly_profile(load_readings(spark, base_dir))
 
 
+def meter_voltage_profile_job(spark, base_dir):
+    return voltage_profile(load_readings(spark, base_dir))
+
+
 def channel_overlap_job(spark, base_dir):
     return channel_overlap(load_readings(spark, base_dir))
 

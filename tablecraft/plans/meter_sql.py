@@ -138,3 +138,8 @@ SELECT meter_id, 'year' AS grain, CAST(year AS VARCHAR) AS period, usage FROM y
 UNION ALL SELECT meter_id, 'annualised', CAST(year AS VARCHAR), usage * 12 / months FROM y WHERE months >= 2
 UNION ALL SELECT meter_id, 'month', strftime(ts, '%Y-%m'), sum(global_active_power) FROM readings GROUP BY ALL
 UNION ALL SELECT meter_id, 'day', strftime(ts, '%Y-%m-%d'), sum(global_active_power) FROM readings GROUP BY ALL"""
+
+METER_VOLTAGE_PROFILE_SQL = f"""{_WITH}
+SELECT meter_id, CAST(hour(ts) AS INTEGER) AS hour, count(*)::BIGINT AS n, avg(voltage) AS mean_voltage,
+       min(voltage) AS min_voltage, max(voltage) AS max_voltage
+FROM readings WHERE voltage IS NOT NULL GROUP BY ALL"""

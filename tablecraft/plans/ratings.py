@@ -158,6 +158,20 @@ def rating_value_counts(current: DataFrame) -> DataFrame:
     return current.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
 
 
+def rating_count_distribution(current: DataFrame) -> DataFrame:
+    """Users grouped by how many items they rated, in power-of-two buckets [low, high].
+
+    Shows the activity skew a recommender has to cope with: users and
+    ratings per bucket 1, 2-3, 4-7, 8-15, ...
+    """
+    per_user = current.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
+    # the largest power of two not above n, from n's bit length (exact, unlike log2)
+    low = F.expr("shiftleft(1L, length(bin(n)) - 1)")
+    return per_user.groupBy(low.alias("bucket_low")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("ratings")
+    ).select("bucket_low", (F.col("bucket_low") * 2 - 1).alias("bucket_high"), "users", "ratings")
+
+
 def rating_text(rating: F.Column) -> F.Column:
     """A whole rating without decimals ('4'), any other as its shortest decimal ('4.5')."""
     return F.when(rating == F.floor(rating), F.floor(rating).cast("bigint").cast("string")).otherwise(
@@ -443,5 +457,9 @@ def rating_value_counts_job(spark, base_dir):
     return rating_value_counts(load_current(spark, base_dir))
 
 
+def rating_count_distribution_job(spark, base_dir):
+    return rating_count_distribution(load_current(spark, base_dir))
+
+
 def rating_strings_by_user_job(spark, base_dir):
     return rating_strings_by_user(load_ratings(spark, base_dir))

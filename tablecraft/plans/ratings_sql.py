@@ -70,3 +70,8 @@ USER_RATING_HISTORY_SQL = f"""{_WITH}, r AS (
   FROM current_ratings
 )
 SELECT "user", n_rated, rank, r.item, title, rating FROM r LEFT JOIN titles USING (item) WHERE rank <= 10"""
+
+RATING_COUNT_DISTRIBUTION_SQL = f"""WITH {RATINGS_SQL}, u AS (SELECT "user", count(*) AS n FROM current_ratings GROUP BY "user")
+SELECT (1::BIGINT << (length(bin(n)) - 1)) AS bucket_low, (1::BIGINT << length(bin(n))) - 1 AS bucket_high,
+       count(*)::BIGINT AS users, sum(n)::BIGINT AS ratings
+FROM u GROUP BY ALL"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import drop_prefix, emit_if, log_timestamp, signed_whole, split_outside_quotes
-from tablecraft.operators.ordered import max_before, with_index
+from tablecraft.operators.ordered import consecutive_pairs, max_before, with_index
 from tablecraft.operators.ranking import top_k
 from tablecraft.operators.relational import collect_by_key
 from tablecraft.operators.sampling import sample_distinct, sample_with_replacement
@@ -251,6 +251,29 @@ def late_requests(log: DataFrame) -> DataFrame:
     )
 
 
+def host_request_gaps(log: DataFrame) -> DataFrame:
+    """Per host: requests with a timestamp and the longest pause between consecutive ones.
+
+    The pause is in whole seconds with its start and end; ties go to the
+    earliest pause; NULL for a host with a single timed request.
+    """
+    pairs = consecutive_pairs(log, ["host"], "ts").withColumn(
+        "_gap", F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))
+    )
+    longest = pairs.groupBy("host").agg(
+        F.max(F.struct(F.col("_gap"), F.negative(F.unix_micros(F.col("prev_ts").cast("timestamp"))).alias("_neg"),
+                       F.col("prev_ts"), F.col("ts"))).alias("_g")
+    )
+    counts = log.where(F.col("ts").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
+    return counts.join(longest, "host", "left").select(
+        "host",
+        "requests",
+        F.col("_g._gap").cast("bigint").alias("longest_gap_seconds"),
+        F.col("_g.prev_ts").alias("gap_start"),
+        F.col("_g.ts").alias("gap_end"),
+    )
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Raw line texts occurring at least twice, with count and first line_id."""
     return (
@@ -423,5 +446,9 @@ def hourly_requests_job(spark, base_dir):
     return hourly_requests(load_requests(spark, base_dir))
 
 
+def host_request_gaps_job(spark, base_dir):
+    return host_request_gaps(load_requests(spark, base_dir))
+
+
 def late_log_lines_job(spark, base_dir):
     return late_requests(load_requests(spark, base_dir))

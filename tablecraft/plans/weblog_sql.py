@@ -124,3 +124,14 @@ UNION ALL SELECT * FROM (SELECT 'top_hosts', CAST(row_number() OVER (ORDER BY n
 UNION ALL SELECT 'methods', 1, 'GET', (SELECT count(*) FROM log WHERE method = 'GET')::BIGINT
 UNION ALL SELECT 'methods', 2, 'POST', (SELECT count(*) FROM log WHERE method = 'POST')::BIGINT
 UNION ALL SELECT 'status', CAST(row_number() OVER (ORDER BY n DESC, status) AS INTEGER), status, n FROM sc"""
+
+HOST_REQUEST_GAPS_SQL = f"""{_WITH}, t AS (
+  SELECT host, ts, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS prev_ts FROM log WHERE ts IS NOT NULL
+), g AS (
+  SELECT host, date_diff('second', prev_ts, ts) AS gap, prev_ts, ts FROM t WHERE prev_ts IS NOT NULL
+), best AS (
+  SELECT host, arg_max(gap, (gap, -epoch_us(prev_ts))) AS gap, arg_max(prev_ts, (gap, -epoch_us(prev_ts))) AS gap_start,
+         arg_max(ts, (gap, -epoch_us(prev_ts))) AS gap_end
+  FROM g GROUP BY host
+), c AS (SELECT host, count(*)::BIGINT AS requests FROM log WHERE ts IS NOT NULL GROUP BY host)
+SELECT c.host, requests, gap::BIGINT AS longest_gap_seconds, gap_start, gap_end FROM c LEFT JOIN best USING (host)"""

@@ -174,3 +174,25 @@ def test_farthest_pair_on_a_large_hull_equals_brute_force(spark):
         assert (row["id_a"], row["id_b"]) == want and row["distance"] == top
         order = spatial._hull_indices(xs, ys)
         assert len(order) > spatial._ALL_PAIRS_MAX
+
+
+def test_consecutive_pairs_equal_sorted_neighbours(spark):
+    import datetime as dt
+
+    from tablecraft.operators.ordered import consecutive_pairs
+
+    rnd = random.Random(17)
+    start = dt.datetime(2025, 3, 1, 23, 58, 0)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 else f"k{i % 7}"
+        stamp = start + dt.timedelta(seconds=rnd.randint(0, 3 * 86400)) if i % 11 else None
+        rows.append((key, stamp))
+    rows += [("hot", start), ("hot", start)]  # equal timestamps form a zero gap
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz").repartition(5)
+    got = sorted((r["k"], r["prev_ts"], r["ts"]) for r in consecutive_pairs(df, ["k"], "ts").collect())
+    want = []
+    for key in {k for k, _ in rows}:
+        stamps = sorted(t for k, t in rows if k == key and t is not None)
+        want += [(key, a, b) for a, b in zip(stamps, stamps[1:])]
+    assert got == sorted(want)

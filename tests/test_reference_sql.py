@@ -83,6 +83,9 @@ CASES = [
     (ratings.rating_strings_by_user_job, ratings_sql.RATING_STRINGS_BY_USER_SQL),
     (ratings.user_rating_history_job, ratings_sql.USER_RATING_HISTORY_SQL),
     (quality.quarantine_summary_job, quality_sql.QUARANTINE_SUMMARY_SQL),
+    (weblog.host_request_gaps_job, weblog_sql.HOST_REQUEST_GAPS_SQL),
+    (meter.meter_voltage_profile_job, meter_sql.METER_VOLTAGE_PROFILE_SQL),
+    (ratings.rating_count_distribution_job, ratings_sql.RATING_COUNT_DISTRIBUTION_SQL),
 ]
 
 

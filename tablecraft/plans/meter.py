@@ -51,8 +51,9 @@ def parse_meter(lines: DataFrame) -> DataFrame:
         F.col("ts"), *[strict_double(F.get("_f", i + 2)).alias(m) for i, m in enumerate(MEASURES)]
     )
     typed = _stamped(lines).select("meter_id", "line_id", emit_if(row, lambda r: r["ts"].isNotNull()))
-    latest = typed.groupBy("meter_id", "ts").agg(F.max(F.struct("line_id", *MEASURES)).alias("_r"))
-    return latest.select("meter_id", "ts", *[F.col(f"_r.{m}").alias(m) for m in MEASURES])
+    # line_id is unique, so every max_by picks its value from the same, last-arrived line;
+    # numeric buffers keep the aggregation hash-based and partial before the shuffle
+    return typed.groupBy("meter_id", "ts").agg(*[F.max_by(m, "line_id").alias(m) for m in MEASURES])
 
 
 def meter_rejects(lines: DataFrame) -> DataFrame:

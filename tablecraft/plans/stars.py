@@ -40,8 +40,8 @@ def _classified(lines: DataFrame) -> DataFrame:
 def parse_points(lines: DataFrame) -> DataFrame:
     """One typed point per id; among repeated ids the smallest line_id wins."""
     good = _classified(lines).where("_ok")
-    first = good.groupBy("id").agg(F.min(F.struct("line_id", *_NAMES)).alias("_r"))
-    return first.select("id", *[F.col(f"_r.{c}").alias(c) for c in _NAMES])
+    # line_id is unique, so every min_by takes its value from the same, first line
+    return good.groupBy("id").agg(*[F.min_by(c, "line_id").alias(c) for c in _NAMES])
 
 
 def point_rejects(lines: DataFrame) -> DataFrame:

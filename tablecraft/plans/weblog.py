@@ -12,6 +12,8 @@ task before the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -257,20 +259,22 @@ def host_request_gaps(log: DataFrame) -> DataFrame:
     The pause is in whole seconds with its start and end; ties go to the
     earliest pause; NULL for a host with a single timed request.
     """
-    pairs = consecutive_pairs(log, ["host"], "ts").withColumn(
-        "_gap", F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))
+    gap = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))
+    # one exact number ordering pauses by length, then by earliest start (start in
+    # microseconds stays below 10^20 in magnitude), so the pick is a hash aggregation
+    start_us = F.unix_micros(F.col("prev_ts").cast("timestamp")).cast("decimal(38,0)")
+    rank = gap.cast("decimal(38,0)") * F.lit(Decimal(10**20)).cast("decimal(38,0)") - start_us
+    pairs = consecutive_pairs(log, ["host"], "ts").select(
+        "host", "prev_ts", "ts", gap.alias("_gap"), rank.cast("decimal(38,0)").alias("_rank")
     )
     longest = pairs.groupBy("host").agg(
-        F.max(F.struct(F.col("_gap"), F.negative(F.unix_micros(F.col("prev_ts").cast("timestamp"))).alias("_neg"),
-                       F.col("prev_ts"), F.col("ts"))).alias("_g")
+        F.max("_gap").alias("longest_gap_seconds"),
+        F.max_by("prev_ts", "_rank").alias("gap_start"),
+        F.max_by("ts", "_rank").alias("gap_end"),
     )
     counts = log.where(F.col("ts").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
     return counts.join(longest, "host", "left").select(
-        "host",
-        "requests",
-        F.col("_g._gap").cast("bigint").alias("longest_gap_seconds"),
-        F.col("_g.prev_ts").alias("gap_start"),
-        F.col("_g.ts").alias("gap_end"),
+        "host", "requests", F.col("longest_gap_seconds").cast("bigint"), "gap_start", "gap_end"
     )
 
 

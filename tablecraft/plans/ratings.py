@@ -13,6 +13,8 @@ by each user's and item's rating count.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,25 +86,47 @@ def merge_ratings(table: DataFrame, batch: DataFrame) -> DataFrame:
     return current_ratings(table.select(*cols).unionByName(batch.select(*cols)))
 
 
-def upsert_ratings_into(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Merge parsed ratings ``batch`` into the table under ``path`` as a new version.
+MERGE_COLUMNS = ["user", "item", "rating", "ts", "line_id"]
+
+
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("user"), F.lit(buckets)).cast("int")
+
+
+def read_ratings_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a ratings table kept by :func:`upsert_ratings_into`."""
+    stored = spark.read.parquet(path)
+    newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
+    # one row per bucket, a count fixed when the table was created
+    return stored.join(F.broadcast(newest), ["bucket", "version"]).select(*MERGE_COLUMNS)
 
-    Versions live in ``version=N`` folders; each merge reads the newest one and
-    writes ``N + 1`` beside it, so a failed write never damages the version
-    readers see, and applying the same batch twice changes nothing.
+
+def upsert_ratings_into(spark: SparkSession, path: str, batch: DataFrame, buckets: int = 64) -> DataFrame:
+    """Merge parsed ratings ``batch`` into the table under ``path``; returns the current table.
+
+    The table is split into ``buckets`` by a hash of the user and every bucket
+    keeps numbered versions (``bucket=B/version=N``).  A merge reads the newest
+    version of only the buckets the batch touches and appends their next
+    version; other buckets are not rewritten.  Readers take each bucket's
+    newest version, so applying the same batch twice gives the same content.
     """
-    cols = ["user", "item", "rating", "ts", "line_id"]
+    incoming = batch.select(*MERGE_COLUMNS).withColumn("bucket", _bucket(buckets))
     try:
         stored = spark.read.parquet(path)
-        newest = stored.agg(F.max("version")).first()[0]
     except AnalysisException:
-        stored, newest = None, None
-    if newest is None:
-        merged = current_ratings(batch.select(*cols))
-        newest = 0
+        stored = None
+    if stored is None:
+        merged = current_ratings(incoming.drop("bucket")).withColumn("version", F.lit(1))
     else:
-        merged = merge_ratings(stored.where(F.col("version") == newest).select(*cols), batch)
-    return overwrite_table(merged, f"{path}/version={newest + 1}")
+        newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
+        touched = incoming.select("bucket").distinct()
+        current = stored.join(F.broadcast(newest), ["bucket", "version"]).join(touched, "bucket", "left_semi")
+        merged = current_ratings(current.select(*MERGE_COLUMNS).unionByName(incoming.drop("bucket")))
+        merged = merged.withColumn("bucket", _bucket(buckets)).join(F.broadcast(newest), "bucket", "left").select(
+            *MERGE_COLUMNS, (F.coalesce(F.col("version"), F.lit(0)) + 1).alias("version")
+        )
+    merged.withColumn("bucket", _bucket(buckets)).write.mode("append").partitionBy("bucket", "version").parquet(path)
+    return read_ratings_table(spark, path)
 
 
 def parse_titles(lines: DataFrame) -> DataFrame:
@@ -366,9 +390,13 @@ def ingest_ratings_job(spark, base_dir):
 
 
 def upsert_ratings_job(spark, base_dir):
-    """Merge every rating line into the current-ratings table and return it."""
-    stored = overwrite_table(load_current(spark, base_dir), table_path(spark, "current_ratings"))
-    return stored.select(*CURRENT_COLUMNS)
+    """Merge every rating line into the current-ratings table kept for this source and return it.
+
+    Running it again merges the same lines again, which leaves the table as it was.
+    """
+    tag = hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:12]
+    path = table_path(spark, "current_ratings", tag)
+    return upsert_ratings_into(spark, path, load_ratings(spark, base_dir)).select(*CURRENT_COLUMNS)
 
 
 def ingest_titles_job(spark, base_dir):

@@ -57,6 +57,10 @@ def test_batched_upserts_equal_one_merge(spark, tmp_path):
     out = ratings.upsert_ratings_into(spark, path, batches[1])  # the same batch again changes nothing
     got = sorted(tuple(r) for r in out.select(*ratings.CURRENT_COLUMNS).collect())
     assert got == whole
+    versions = spark.read.parquet(path).select("bucket", "version").distinct().count()
+    one_user = parsed.where(F.col("user") == parsed.agg(F.min("user")).first()[0])
+    ratings.upsert_ratings_into(spark, path, one_user)
+    assert spark.read.parquet(path).select("bucket", "version").distinct().count() == versions + 1
 
 
 def test_rating_text(spark):

@@ -262,7 +262,8 @@ def host_request_gaps(log: DataFrame) -> DataFrame:
     gap = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))
     # one exact number ordering pauses by length, then by earliest start (start in
     # microseconds stays below 10^20 in magnitude), so the pick is a hash aggregation
-    start_us = F.unix_micros(F.col("prev_ts").cast("timestamp")).cast("decimal(38,0)")
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    start_us = F.timestamp_diff("MICROSECOND", epoch, F.col("prev_ts")).cast("decimal(38,0)")
     rank = gap.cast("decimal(38,0)") * F.lit(Decimal(10**20)).cast("decimal(38,0)") - start_us
     pairs = consecutive_pairs(log, ["host"], "ts").select(
         "host", "prev_ts", "ts", gap.alias("_gap"), rank.cast("decimal(38,0)").alias("_rank")

@@ -9,7 +9,7 @@ from tablecraft.functions.text import (
     split_words,
 )
 from tablecraft.functions.numbers import finite_double, is_number, signed_whole, strict_double, whole_number
-from tablecraft.functions.times import log_timestamp, day_month_year_timestamp
+from tablecraft.functions.times import day_month_year_timestamp, epoch_micros, log_timestamp, whole_units_between
 
 __all__ = [
     "characters",
@@ -25,4 +25,6 @@ __all__ = [
     "is_number",
     "log_timestamp",
     "day_month_year_timestamp",
+    "epoch_micros",
+    "whole_units_between",
 ]

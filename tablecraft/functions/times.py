@@ -55,3 +55,21 @@ def day_month_year_timestamp(date_text: Column, time_text: Column) -> Column:
         _int_group(time_text, _CLOCK, 3),
     )
     return F.when(ok, stamp)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, independent of any time zone.
+
+    Built from the calendar fields, so a clock time inside a daylight-saving
+    gap of the session time zone is not shifted.
+    """
+    day_us = F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400_000_000)
+    clock_us = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * F.lit(1_000_000)
+    second_us = (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return day_us + clock_us + second_us
+
+
+def whole_units_between(start: Column, end: Column, unit_seconds: int) -> Column:
+    """Whole ``unit_seconds`` units from ``start`` to ``end`` (floor), zone-independent."""
+    span = epoch_micros(end) - epoch_micros(start)
+    return F.floor(span / F.lit(unit_seconds * 1_000_000)).cast("bigint")

@@ -19,7 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions import day_month_year_timestamp, emit_if, split_fields, strict_double
+from tablecraft.functions import (
+    day_month_year_timestamp,
+    emit_if,
+    epoch_micros,
+    split_fields,
+    strict_double,
+    whole_units_between,
+)
 from tablecraft.operators.relational import fold_sum, two_level_aggregate
 from tablecraft.session import table_path
 from tablecraft.sources.store import overwrite_table
@@ -224,12 +231,13 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     wd = Window.partitionBy("meter_id").orderBy("day")
     across = daily.select("meter_id", F.lag("last").over(wd).alias("gap_start"), F.col("first").alias("gap_end"))
     pairs = within.unionByName(across).where(F.col("gap_start").isNotNull())
-    gaps = pairs.where(F.col("gap_end") > F.col("gap_start") + F.expr("INTERVAL 1 MINUTE"))
+    span_us = epoch_micros(F.col("gap_end")) - epoch_micros(F.col("gap_start"))
+    gaps = pairs.where(span_us > F.lit(60_000_000))
     return gaps.select(
         "meter_id",
         "gap_start",
         "gap_end",
-        (F.timestamp_diff("MINUTE", F.col("gap_start"), F.col("gap_end")) - 1).cast("bigint").alias("missing_minutes"),
+        (whole_units_between(F.col("gap_start"), F.col("gap_end"), 60) - 1).alias("missing_minutes"),
     )
 
 

@@ -17,7 +17,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions import drop_prefix, emit_if, log_timestamp, signed_whole, split_outside_quotes
+from tablecraft.functions import (
+    drop_prefix,
+    emit_if,
+    epoch_micros,
+    log_timestamp,
+    signed_whole,
+    split_outside_quotes,
+    whole_units_between,
+)
 from tablecraft.operators.ordered import consecutive_pairs, max_before, with_index
 from tablecraft.operators.ranking import top_k
 from tablecraft.operators.relational import collect_by_key
@@ -249,7 +257,7 @@ def late_requests(log: DataFrame) -> DataFrame:
         "line_id",
         "ts",
         "max_seen_ts",
-        F.timestamp_diff("SECOND", F.col("ts"), F.col("max_seen_ts")).cast("bigint").alias("lateness_seconds"),
+        whole_units_between(F.col("ts"), F.col("max_seen_ts"), 1).alias("lateness_seconds"),
     )
 
 
@@ -259,11 +267,10 @@ def host_request_gaps(log: DataFrame) -> DataFrame:
     The pause is in whole seconds with its start and end; ties go to the
     earliest pause; NULL for a host with a single timed request.
     """
-    gap = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("ts"))
+    gap = whole_units_between(F.col("prev_ts"), F.col("ts"), 1)
     # one exact number ordering pauses by length, then by earliest start (start in
     # microseconds stays below 10^20 in magnitude), so the pick is a hash aggregation
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    start_us = F.timestamp_diff("MICROSECOND", epoch, F.col("prev_ts")).cast("decimal(38,0)")
+    start_us = epoch_micros(F.col("prev_ts")).cast("decimal(38,0)")
     rank = gap.cast("decimal(38,0)") * F.lit(Decimal(10**20)).cast("decimal(38,0)") - start_us
     pairs = consecutive_pairs(log, ["host"], "ts").select(
         "host", "prev_ts", "ts", gap.alias("_gap"), rank.cast("decimal(38,0)").alias("_rank")

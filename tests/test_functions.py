@@ -111,3 +111,25 @@ def test_day_month_year_timestamp(spark):
     )
     got = [r[0] for r in df.select(day_month_year_timestamp(F.col("d"), F.col("t"))).collect()]
     assert got == [datetime.datetime(2021, 2, 3, 7, 4), None, None, datetime.datetime(2019, 12, 1, 23, 59, 59), None]
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from tablecraft.functions import epoch_micros, whole_units_between
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 9 March 2025 lies in the New York daylight-saving gap
+        df = spark.createDataFrame(
+            [(datetime.datetime(2025, 3, 9, 1, 30), datetime.datetime(2025, 3, 9, 3, 30, 0, 500000))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        row = df.select(
+            whole_units_between(F.col("a"), F.col("b"), 1).alias("s"),
+            whole_units_between(F.col("a"), F.col("b"), 60).alias("m"),
+            epoch_micros(F.col("b")).alias("us"),
+        ).first()
+        assert (row["s"], row["m"]) == (7200, 120)
+        assert row["us"] == int((datetime.datetime(2025, 3, 9, 3, 30, 0, 500000) - datetime.datetime(1970, 1, 1)).total_seconds() * 1e6)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import characters, split_words
 from tablecraft.operators.ranking import top_k
-from tablecraft.session import table_path
+from tablecraft.session import source_table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
 
@@ -105,7 +105,7 @@ def load_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def tokenize_corpus_job(spark, base_dir):
     """Write the token table (line_id, position, word) and return it."""
     tokens = tokenize(load_lines(spark, base_dir))
-    return overwrite_table(tokens, table_path(spark, "corpus_tokens"))
+    return overwrite_table(tokens, source_table_path(spark, base_dir, "corpus_tokens"))
 
 
 def corpus_word_report_job(spark, base_dir):

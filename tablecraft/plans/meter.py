@@ -28,7 +28,7 @@ from tablecraft.functions import (
     whole_units_between,
 )
 from tablecraft.operators.relational import fold_sum, two_level_aggregate
-from tablecraft.session import table_path
+from tablecraft.session import source_table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
 
@@ -300,8 +300,8 @@ def load_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_meter_readings_job(spark, base_dir):
     """Parse, deduplicate and store the readings; quarantine lines without a timestamp."""
     lines = read_raw(spark, base_dir, "meter_lines")
-    overwrite_table(meter_rejects(lines), table_path(spark, "quarantine", "meter_lines"))
-    return overwrite_table(parse_meter(lines), table_path(spark, "meter_readings")).select(*READING_COLUMNS)
+    overwrite_table(meter_rejects(lines), source_table_path(spark, base_dir, "quarantine", "meter_lines"))
+    return overwrite_table(parse_meter(lines), source_table_path(spark, base_dir, "meter_readings")).select(*READING_COLUMNS)
 
 
 def meter_usage_report_job(spark, base_dir):

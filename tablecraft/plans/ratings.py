@@ -13,8 +13,6 @@ by each user's and item's rating count.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions import signed_whole, split_fields, strict_double, whole_number
 from tablecraft.operators.ranking import top_k, top_k_per_key
 from tablecraft.operators.relational import concat_by_key
-from tablecraft.session import checkpoint_dir, table_path
+from tablecraft.session import checkpoint_dir, source_table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
 
@@ -385,8 +383,8 @@ def load_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_ratings_job(spark, base_dir):
     lines = read_raw(spark, base_dir, "rating_lines")
-    overwrite_table(rating_rejects(lines), table_path(spark, "quarantine", "rating_lines"))
-    return overwrite_table(parse_ratings(lines), table_path(spark, "ratings"))
+    overwrite_table(rating_rejects(lines), source_table_path(spark, base_dir, "quarantine", "rating_lines"))
+    return overwrite_table(parse_ratings(lines), source_table_path(spark, base_dir, "ratings"))
 
 
 def upsert_ratings_job(spark, base_dir):
@@ -394,15 +392,14 @@ def upsert_ratings_job(spark, base_dir):
 
     Running it again merges the same lines again, which leaves the table as it was.
     """
-    tag = hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:12]
-    path = table_path(spark, "current_ratings", tag)
+    path = source_table_path(spark, base_dir, "current_ratings")
     return upsert_ratings_into(spark, path, load_ratings(spark, base_dir)).select(*CURRENT_COLUMNS)
 
 
 def ingest_titles_job(spark, base_dir):
     lines = read_raw(spark, base_dir, "title_lines")
-    overwrite_table(title_rejects(lines), table_path(spark, "quarantine", "title_lines"))
-    return overwrite_table(parse_titles(lines), table_path(spark, "titles"))
+    overwrite_table(title_rejects(lines), source_table_path(spark, base_dir, "quarantine", "title_lines"))
+    return overwrite_table(parse_titles(lines), source_table_path(spark, base_dir, "titles"))
 
 
 def _fit(spark, base_dir, **params):
@@ -416,7 +413,7 @@ def movie_recommendation_report_job(spark, base_dir):
     current = upsert_ratings_job(spark, base_dir)
     titles = ingest_titles_job(spark, base_dir)
     model = train_als(current)
-    model.write().overwrite().save(table_path(spark, "models", "als"))
+    model.write().overwrite().save(source_table_path(spark, base_dir, "models", "als"))
     recs = recommend(model, 10)
     return with_titles(recs, titles).select("user", "rank", "item", "title", "score")
 

@@ -15,7 +15,7 @@ from tablecraft.operators.ranking import top_k
 from tablecraft.operators.relational import describe, histogram, hit_rate
 from tablecraft.operators.spatial import farthest_pair as farthest_pair_of
 from tablecraft.operators.spatial import neighbour_counts, radius_pairs
-from tablecraft.session import table_path
+from tablecraft.session import source_table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
 
@@ -115,8 +115,8 @@ def load_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_star_catalogue_job(spark, base_dir):
     """Parse the catalogue, quarantine rejected lines, store and return the points."""
     lines = read_raw(spark, base_dir, "star_lines")
-    overwrite_table(point_rejects(lines), table_path(spark, "quarantine", "star_lines"))
-    return overwrite_table(parse_points(lines), table_path(spark, "star_catalogue"))
+    overwrite_table(point_rejects(lines), source_table_path(spark, base_dir, "quarantine", "star_lines"))
+    return overwrite_table(parse_points(lines), source_table_path(spark, base_dir, "star_catalogue"))
 
 
 def star_catalogue_report_job(spark, base_dir):

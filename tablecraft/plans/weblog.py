@@ -30,7 +30,7 @@ from tablecraft.operators.ordered import consecutive_pairs, max_before, with_ind
 from tablecraft.operators.ranking import top_k
 from tablecraft.operators.relational import collect_by_key
 from tablecraft.operators.sampling import sample_distinct, sample_with_replacement
-from tablecraft.session import table_path
+from tablecraft.session import source_table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
 
@@ -363,9 +363,9 @@ def ingest_access_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
     A rerun replaces both tables.  Returns the stored request table.
     """
     lines = read_raw(spark, base_dir, "weblog_lines")
-    overwrite_table(access_log_rejects(lines), table_path(spark, "quarantine", "weblog_lines"))
+    overwrite_table(access_log_rejects(lines), source_table_path(spark, base_dir, "quarantine", "weblog_lines"))
     parsed = parse_access_log(lines).withColumn("day", F.to_date("ts"))
-    stored = overwrite_table(parsed, table_path(spark, "access_log"), partition_by=["day"])
+    stored = overwrite_table(parsed, source_table_path(spark, base_dir, "access_log"), partition_by=["day"])
     return stored.select(*REQUEST_COLUMNS)
 
 

@@ -8,6 +8,7 @@ setting — a test or a laptop run — gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -56,6 +57,16 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_dir(spark), *parts])
 
 
+def source_tag(base_dir: str) -> str:
+    """A short, stable name for a source location, so tables built from different sources never collide."""
+    return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def source_table_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """Path of an output table built from the landing tables under ``base_dir``."""
+    return table_path(spark, source_tag(base_dir), *parts)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused path for intermediate tables of one run."""
     return table_path(spark, "_scratch", f"{name}-{uuid.uuid4().hex[:12]}")

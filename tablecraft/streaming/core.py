@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.session import checkpoint_dir, local_path, table_path
+from tablecraft.session import checkpoint_dir, local_path, source_tag, table_path
 from tablecraft.sources.tables import RAW_SCHEMAS, raw_path
 
 BATCH = "batch_id"
@@ -35,7 +34,7 @@ def stream_raw(spark: SparkSession, path: str, name: str, files_per_batch: int |
 
 def stream_locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """Checkpoint and output folders of a streaming job, one pair per source location."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    tag = source_tag(source)
     ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{tag}"
     out = table_path(spark, "streams", f"{job}-{tag}")
     return ckpt, out

@@ -4,14 +4,17 @@ None of them compares all pairs of points.
 
 * The radius join cuts the plane into square cells whose side is the radius;
   a pair closer than the radius lies in the same or an adjacent cell, so one
-  side is copied into its 3 x 3 block of cells and an equi-join on the cell
-  (a hash join, not a nested loop) yields the candidates.
+  side is copied to its own cell and half of its neighbours (five cells) and
+  an equi-join on the cell (a hash join, not a nested loop) yields every
+  candidate pair once.
 * Neighbour counting uses a finer grid and the cell counts: when two cells
   are so close that every pair across them is within the radius, their
   points are counted by multiplying cell sizes instead of listing pairs.
   A tight cluster therefore costs one cell-level row, not the square of its size.
 * The farthest pair of a set lies on its convex hull, and the hull of partial
-  hulls is the full hull, so each task reduces its points to their hull first.
+  hulls is the full hull, so each task reduces its points to their hull first
+  and hulls are merged in a tree; on the final hull only antipodal vertex
+  pairs (those with parallel supporting lines) are compared.
 """
 
 from __future__ import annotations

@@ -46,15 +46,16 @@ def raw_path(base_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read landing table ``name`` from ``base_dir`` with its declared schema.
 
-    Parsing a line costs far more than reading it.  When the scan yields fewer
-    partitions than the cluster has task slots (a table written as one large
-    row group, for instance), ``spread`` deals the lines round-robin over all
-    slots first.  A large table already scans as many partitions and is left
-    alone, so no extra shuffle is added where the scan is already parallel.
+    Parsing a line costs far more than reading it.  When the scan would keep at
+    most a quarter of the cluster's task slots busy (a table written as one
+    large row group, for instance), ``spread`` deals the lines round-robin over
+    all slots first.  A table that already scans as many partitions is left
+    alone: a full shuffle of raw text to at most double the parallelism would
+    cost more than it saves.
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(base_dir, name))
     if spread:
         slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        if df.rdd.getNumPartitions() * 4 <= slots:
             df = df.repartition(slots)
     return df

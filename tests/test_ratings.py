@@ -136,3 +136,11 @@ def test_newcomer_gets_unseen_items(spark):
     assert {r["user"] for r in out} == {new_id}
     assert not built & {r["item"] for r in out}
     assert [r["rank"] for r in sorted(out, key=lambda r: r["rank"])] == list(range(1, len(out) + 1))
+
+
+def test_iteration_sweep_laws(spark):
+    current = ratings.load_current(spark, data_dir("sf0.001"))
+    sweep = dict(ratings.als_iteration_sweep(current, iterations=(1, 3, 11)).collect())
+    var = current.agg(F.var_pop("rating")).first()[0]
+    assert sweep[11] < sweep[1]
+    assert all(0 <= v < var for v in sweep.values())

@@ -37,10 +37,12 @@ def token_count(lines: DataFrame) -> DataFrame:
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of every distinct token (the empty token included)."""
     return words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def vocabulary_size(lines: DataFrame) -> DataFrame:
+    """Number of distinct tokens."""
     return word_counts(lines).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -99,6 +101,7 @@ def corpus_word_report(lines: DataFrame, k: int = 10, min_len: int = 6) -> DataF
 
 
 def load_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``corpus_lines`` table below ``base_dir``."""
     return read_raw(spark, base_dir, "corpus_lines")
 
 
@@ -109,32 +112,40 @@ def tokenize_corpus_job(spark, base_dir):
 
 
 def corpus_word_report_job(spark, base_dir):
+    """Token total, vocabulary, top words and top long words of the corpus as one table."""
     return corpus_word_report(load_lines(spark, base_dir))
 
 
 def token_count_job(spark, base_dir):
+    """Total number of tokens in the corpus."""
     return token_count(load_lines(spark, base_dir))
 
 
 def word_counts_job(spark, base_dir):
+    """Occurrences of every distinct corpus token."""
     return word_counts(load_lines(spark, base_dir))
 
 
 def vocabulary_size_job(spark, base_dir):
+    """Number of distinct corpus tokens."""
     return vocabulary_size(load_lines(spark, base_dir))
 
 
 def top_words_job(spark, base_dir):
+    """The ten most frequent corpus tokens, ties by token."""
     return top_words(load_lines(spark, base_dir), 10)
 
 
 def top_long_words_job(spark, base_dir):
+    """The ten most frequent corpus tokens of at least six characters, ties by token."""
     return top_words(load_lines(spark, base_dir), 10, min_len=6)
 
 
 def approx_vocabulary_size_job(spark, base_dir):
+    """HyperLogLog estimate of the number of distinct corpus tokens."""
     return approx_vocabulary_size(load_lines(spark, base_dir))
 
 
 def character_counts_job(spark, base_dir):
+    """Occurrences of every character inside corpus tokens."""
     return character_counts(load_lines(spark, base_dir))

@@ -64,6 +64,7 @@ def parse_meter(lines: DataFrame) -> DataFrame:
 
 
 def meter_rejects(lines: DataFrame) -> DataFrame:
+    """Meter lines without a readable date and time (headers, broken lines), with line_id and line."""
     return _stamped(lines).where(F.col("ts").isNull()).select("line_id", "line")
 
 
@@ -72,6 +73,7 @@ def _sum(col: str) -> F.Column:
 
 
 def yearly_usage(readings: DataFrame) -> DataFrame:
+    """Active-power usage (kW-minutes) per meter and calendar year."""
     return readings.groupBy("meter_id", F.year("ts").alias("year")).agg(_sum(POWER).alias("usage"))
 
 
@@ -87,12 +89,14 @@ def annualised_usage(readings: DataFrame, min_months: int = 2) -> DataFrame:
 
 
 def monthly_usage(readings: DataFrame) -> DataFrame:
+    """Active-power usage per meter, year and month."""
     return readings.groupBy("meter_id", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
         _sum(POWER).alias("usage")
     )
 
 
 def daily_usage(readings: DataFrame) -> DataFrame:
+    """Active-power usage per meter and date."""
     return readings.groupBy("meter_id", F.to_date("ts").alias("day")).agg(_sum(POWER).alias("usage"))
 
 
@@ -108,10 +112,12 @@ def _on_day(readings: DataFrame, day=None) -> DataFrame:
 
 
 def day_profile(readings: DataFrame, day=None) -> DataFrame:
+    """Minute readings of active power on ``day`` (default: the earliest date present)."""
     return _on_day(readings, day).select("meter_id", F.date_format("ts", "HH:mm:ss").alias("time"), POWER)
 
 
 def submeter_daily_usage(readings: DataFrame) -> DataFrame:
+    """Kitchen, laundry and heater sub-meter energy (Wh) per meter and date."""
     return readings.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
         _sum("sub_metering_1").alias("kitchen_wh"),
         _sum("sub_metering_2").alias("laundry_wh"),
@@ -120,6 +126,7 @@ def submeter_daily_usage(readings: DataFrame) -> DataFrame:
 
 
 def submeter_day_profile(readings: DataFrame, day=None) -> DataFrame:
+    """Minute readings of kitchen beside laundry on ``day`` (default: the earliest date)."""
     return _on_day(readings, day).select(
         "meter_id",
         F.date_format("ts", "HH:mm:ss").alias("time"),
@@ -129,6 +136,7 @@ def submeter_day_profile(readings: DataFrame, day=None) -> DataFrame:
 
 
 def hourly_profile(readings: DataFrame) -> DataFrame:
+    """Readings and mean active power by hour of day, weekdays against weekends."""
     return (
         readings.where(F.col(POWER).isNotNull())
         .groupBy(F.dayofweek("ts").isin(1, 7).alias("is_weekend"), F.hour("ts").cast("int").alias("hour"))
@@ -199,6 +207,7 @@ def weekly_habits(readings: DataFrame, idle_max: float = 0.0) -> DataFrame:
 
 
 def missing_profile(readings: DataFrame) -> DataFrame:
+    """Per meter and date: readings, readings with every measure missing, and their share."""
     all_null = F.lit(True)
     for m in MEASURES:
         all_null = all_null & F.col(m).isNull()
@@ -294,6 +303,7 @@ def meter_usage_report(readings: DataFrame, min_months: int = 2) -> DataFrame:
 
 
 def load_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated readings parsed from the ``meter_lines`` table below ``base_dir``."""
     return parse_meter(read_raw(spark, base_dir, "meter_lines"))
 
 
@@ -305,72 +315,90 @@ def ingest_meter_readings_job(spark, base_dir):
 
 
 def meter_usage_report_job(spark, base_dir):
+    """Ingest readings, then yearly, annualised, monthly and daily usage as one table."""
     return meter_usage_report(ingest_meter_readings_job(spark, base_dir))
 
 
 def yearly_usage_job(spark, base_dir):
+    """Active-power usage per meter and year."""
     return yearly_usage(load_readings(spark, base_dir))
 
 
 def annualised_usage_job(spark, base_dir):
+    """Yearly usage scaled to twelve months for years with at least two months of readings."""
     return annualised_usage(load_readings(spark, base_dir), 2)
 
 
 def monthly_usage_job(spark, base_dir):
+    """Active-power usage per meter and month."""
     return monthly_usage(load_readings(spark, base_dir))
 
 
 def daily_usage_job(spark, base_dir):
+    """Active-power usage per meter and day."""
     return daily_usage(load_readings(spark, base_dir))
 
 
 def day_profile_job(spark, base_dir):
+    """Minute-by-minute active power of every meter on the earliest day."""
     return day_profile(load_readings(spark, base_dir))
 
 
 def submeter_daily_usage_job(spark, base_dir):
+    """Daily sub-meter energy per meter."""
     return submeter_daily_usage(load_readings(spark, base_dir))
 
 
 def submeter_day_profile_job(spark, base_dir):
+    """Kitchen and laundry minute readings on the earliest day."""
     return submeter_day_profile(load_readings(spark, base_dir))
 
 
 def hourly_profile_job(spark, base_dir):
+    """Mean active power by hour, weekdays against weekends."""
     return hourly_profile(load_readings(spark, base_dir))
 
 
 def meter_voltage_profile_job(spark, base_dir):
+    """Voltage readings, mean, minimum and maximum per meter and hour of day."""
     return voltage_profile(load_readings(spark, base_dir))
 
 
 def channel_overlap_job(spark, base_dir):
+    """Per meter and day: kitchen and laundry together, and their correlation."""
     return channel_overlap(load_readings(spark, base_dir))
 
 
 def weekly_habits_job(spark, base_dir):
+    """Per meter and Saturday-to-Friday week: main laundry day and days without cooking."""
     return weekly_habits(load_readings(spark, base_dir), 0.0)
 
 
 def missing_profile_job(spark, base_dir):
+    """Per meter and day: readings and readings without any measure."""
     return missing_profile(load_readings(spark, base_dir))
 
 
 def unmetered_energy_job(spark, base_dir):
+    """Watt-hours per reading not covered by the sub-meters."""
     return unmetered_energy(load_readings(spark, base_dir))
 
 
 def reading_gaps_job(spark, base_dir):
+    """Stretches where a meter's minute readings stop."""
     return reading_gaps(load_readings(spark, base_dir))
 
 
 def monthly_peak_sum_job(spark, base_dir):
+    """Per meter and month: the sum of daily peak active power."""
     return monthly_peak_sum(load_readings(spark, base_dir), 0.0)
 
 
 def bucketed_fold_total_job(spark, base_dir):
+    """Per meter: fold of active power with a starting value of 1 per day and overall."""
     return bucketed_fold_total(load_readings(spark, base_dir), 1.0)
 
 
 def meter_power_summary_job(spark, base_dir):
+    """Count, mean, standard deviation, minimum and maximum of active power per meter."""
     return power_summary(load_readings(spark, base_dir))

@@ -40,4 +40,5 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_summary_job(spark, base_dir):
+    """Lines and rejected lines of every raw table."""
     return quarantine_summary(spark, base_dir)

@@ -63,6 +63,7 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 
 
 def rating_rejects(lines: DataFrame) -> DataFrame:
+    """Rating lines that cannot be ratings, with line_id, line and the reason."""
     return _classified_ratings(lines).where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
 
 
@@ -138,6 +139,7 @@ def parse_titles(lines: DataFrame) -> DataFrame:
 
 
 def title_rejects(lines: DataFrame) -> DataFrame:
+    """Title lines whose first field is not an item id, with line_id and line."""
     f = split_fields(F.col("line"), "|")
     return lines.where(whole_number(F.get(f, 0), 1, MAX_ID).isNull()).select("line_id", "line")
 
@@ -157,26 +159,31 @@ def with_titles(df: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def most_rated(current: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` items with the most current ratings, with titles; ties by item."""
     counts = current.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     best = top_k(counts, [F.col("n").desc(), F.col("item").asc()], k)
     return with_titles(best, titles).select("rank", "item", "title", "n")
 
 
 def title_mean_ratings(current: DataFrame, titles: DataFrame) -> DataFrame:
+    """Ratings and mean rating of every rated item, with its title."""
     stats = current.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
     return with_titles(stats, titles).select("item", "title", "n", "mean_rating")
 
 
 def rated_items_without_title(current: DataFrame, titles: DataFrame) -> DataFrame:
+    """Rated items the catalogue does not know, with their rating counts."""
     counts = current.groupBy("item").agg(F.count(F.lit(1)).alias("n_ratings"))
     return counts.join(titles, "item", "left_anti")
 
 
 def titles_never_rated(current: DataFrame, titles: DataFrame) -> DataFrame:
+    """Catalogue items that nobody has rated."""
     return titles.join(current.select("item"), "item", "left_anti").select("item", "title")
 
 
 def rating_value_counts(current: DataFrame) -> DataFrame:
+    """How often each rating value is given among current ratings."""
     return current.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -210,6 +217,7 @@ def rating_strings_by_user(ratings: DataFrame) -> DataFrame:
 
 
 def user_rating_history(current: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
+    """Per user: items rated and the ``k`` highest-rated items (ties by item) with titles."""
     per_user = current.groupBy("user").agg(F.count(F.lit(1)).alias("n_rated"))
     best = top_k_per_key(current, ["user"], [F.col("rating").desc(), F.col("item").asc()], k)
     out = best.join(per_user, "user")
@@ -252,18 +260,21 @@ def train_als(
 
 
 def latent_factors(model: ALSModel) -> DataFrame:
+    """The fitted user and item factor vectors as ``side, id, features``."""
     users = model.userFactors.select(F.lit("user").alias("side"), "id", "features")
     items = model.itemFactors.select(F.lit("item").alias("side"), "id", "features")
     return users.unionByName(items)
 
 
 def predict_pairs(model: ALSModel, current: DataFrame) -> DataFrame:
+    """Predicted score beside the true rating for every given (user, item) pair."""
     return model.transform(current.select("user", "item", "rating")).select(
         "user", "item", "rating", F.col("prediction").cast("float").alias("prediction")
     )
 
 
 def training_mse(model: ALSModel, current: DataFrame) -> DataFrame:
+    """Rows and mean squared error of the model on the given ratings."""
     scored = predict_pairs(model, current)
     err = F.col("rating") - F.col("prediction")
     return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"))
@@ -352,6 +363,7 @@ def recommend_for_new_user(current: DataFrame, k: int = 10, **als_params) -> Dat
 
 
 def als_iteration_sweep(current: DataFrame, iterations=(1, 2, 3, 5, 7, 9, 11), rank: int = 20, reg: float = 0.01) -> DataFrame:
+    """Training error after each iteration count, every fit on the same cached ratings."""
     spark = current.sparkSession
     current = current.select("user", "item", "rating").persist()
     try:
@@ -370,18 +382,22 @@ def als_iteration_sweep(current: DataFrame, iterations=(1, 2, 3, 5, 7, 9, 11), r
 
 
 def load_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid rating line of the ``rating_lines`` table below ``base_dir``."""
     return parse_ratings(read_raw(spark, base_dir, "rating_lines"))
 
 
 def load_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current rating per (user, item) from the ``rating_lines`` table below ``base_dir``."""
     return current_ratings(load_ratings(spark, base_dir))
 
 
 def load_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One title per item from the ``title_lines`` table below ``base_dir``."""
     return parse_titles(read_raw(spark, base_dir, "title_lines"))
 
 
 def ingest_ratings_job(spark, base_dir):
+    """Parse rating lines, quarantine rejects with a reason, store and return the ratings."""
     lines = read_raw(spark, base_dir, "rating_lines")
     overwrite_table(rating_rejects(lines), source_table_path(spark, base_dir, "quarantine", "rating_lines"))
     return overwrite_table(parse_ratings(lines), source_table_path(spark, base_dir, "ratings"))
@@ -397,6 +413,7 @@ def upsert_ratings_job(spark, base_dir):
 
 
 def ingest_titles_job(spark, base_dir):
+    """Parse the title catalogue, quarantine lines without an item id, store and return titles."""
     lines = read_raw(spark, base_dir, "title_lines")
     overwrite_table(title_rejects(lines), source_table_path(spark, base_dir, "quarantine", "title_lines"))
     return overwrite_table(parse_titles(lines), source_table_path(spark, base_dir, "titles"))
@@ -419,35 +436,42 @@ def movie_recommendation_report_job(spark, base_dir):
 
 
 def als_iteration_sweep_job(spark, base_dir):
+    """Training error of the rank-20 model after 1, 2, 3, 5, 7, 9 and 11 iterations."""
     return als_iteration_sweep(load_current(spark, base_dir))
 
 
 def als_latent_factors_job(spark, base_dir):
+    """User and item factors of the rank-20, 15-iteration model."""
     _, model = _fit(spark, base_dir)
     return latent_factors(model)
 
 
 def predict_rating_pairs_job(spark, base_dir):
+    """Prediction beside the current rating for every rated pair."""
     current, model = _fit(spark, base_dir)
     return predict_pairs(model, current)
 
 
 def als_training_mse_job(spark, base_dir):
+    """Mean squared error of the model on its own training ratings."""
     current, model = _fit(spark, base_dir)
     return training_mse(model, current)
 
 
 def recommend_top_items_job(spark, base_dir):
+    """Every user's ten best-scored items, rated items included."""
     _, model = _fit(spark, base_dir)
     return recommend(model, 10)
 
 
 def recommend_unseen_items_job(spark, base_dir):
+    """Every user's ten best-scored items among those not yet rated."""
     current, model = _fit(spark, base_dir)
     return recommend_unseen(model, current, 10)
 
 
 def titled_recommendations_job(spark, base_dir):
+    """Every user's ten best-scored items with their titles."""
     _, model = _fit(spark, base_dir)
     return with_titles(recommend(model, 10), load_titles(spark, base_dir)).select(
         "user", "rank", "item", "title", "score"
@@ -455,36 +479,45 @@ def titled_recommendations_job(spark, base_dir):
 
 
 def user_rating_history_job(spark, base_dir):
+    """Items rated per user and their ten highest-rated items with titles."""
     return user_rating_history(load_current(spark, base_dir), load_titles(spark, base_dir), 10)
 
 
 def recommend_for_new_user_job(spark, base_dir):
+    """Ten unseen recommendations for a newcomer who rates the ten most-rated items 5."""
     return recommend_for_new_user(load_current(spark, base_dir), 10)
 
 
 def most_rated_titles_job(spark, base_dir):
+    """The ten items with the most current ratings, with titles."""
     return most_rated(load_current(spark, base_dir), load_titles(spark, base_dir), 10)
 
 
 def title_mean_ratings_job(spark, base_dir):
+    """Ratings and mean rating of every rated item with its title."""
     return title_mean_ratings(load_current(spark, base_dir), load_titles(spark, base_dir))
 
 
 def rated_items_without_title_job(spark, base_dir):
+    """Rated items missing from the title catalogue."""
     return rated_items_without_title(load_current(spark, base_dir), load_titles(spark, base_dir))
 
 
 def titles_never_rated_job(spark, base_dir):
+    """Catalogue titles nobody has rated."""
     return titles_never_rated(load_current(spark, base_dir), load_titles(spark, base_dir))
 
 
 def rating_value_counts_job(spark, base_dir):
+    """How often each rating value is given."""
     return rating_value_counts(load_current(spark, base_dir))
 
 
 def rating_count_distribution_job(spark, base_dir):
+    """Users and ratings per power-of-two bucket of items rated."""
     return rating_count_distribution(load_current(spark, base_dir))
 
 
 def rating_strings_by_user_job(spark, base_dir):
+    """Each user's ratings in time order as one text."""
     return rating_strings_by_user(load_ratings(spark, base_dir))

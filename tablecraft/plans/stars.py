@@ -45,10 +45,12 @@ def parse_points(lines: DataFrame) -> DataFrame:
 
 
 def point_rejects(lines: DataFrame) -> DataFrame:
+    """Catalogue lines that are not five fields with finite numbers, with line_id and line."""
     return _classified(lines).where(~F.col("_ok")).select("line_id", "line")
 
 
 def magnitude_summary(points: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of magnitudes."""
     return describe(points, "magnitude")
 
 
@@ -63,11 +65,13 @@ def magnitude_histogram(points: DataFrame, width: float = 1.0) -> DataFrame:
 
 
 def densest(points: DataFrame, radius: float = 10.0, k: int = 10) -> DataFrame:
+    """The ``k`` objects with the most neighbours closer than ``radius`` (itself included)."""
     counts = neighbour_counts(points, radius)
     return top_k(counts, [F.col("n").desc(), F.col("id").asc()], k).select("rank", "id", "n")
 
 
 def neighbour_pairs(points: DataFrame, radius: float = 10.0) -> DataFrame:
+    """Every pair of distinct objects closer than ``radius``."""
     return radius_pairs(points, radius)
 
 
@@ -109,6 +113,7 @@ def star_catalogue_report(points: DataFrame, radius: float = 10.0, k: int = 10)
 
 
 def load_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed point per id from the ``star_lines`` table below ``base_dir``."""
     return parse_points(read_raw(spark, base_dir, "star_lines"))
 
 
@@ -120,32 +125,40 @@ def ingest_star_catalogue_job(spark, base_dir):
 
 
 def star_catalogue_report_job(spark, base_dir):
+    """Ingest the catalogue, then summary, brightest, histogram, farthest pair and densest objects."""
     return star_catalogue_report(ingest_star_catalogue_job(spark, base_dir))
 
 
 def magnitude_summary_job(spark, base_dir):
+    """Summary statistics of catalogue magnitudes."""
     return magnitude_summary(load_points(spark, base_dir))
 
 
 def brightest_star_job(spark, base_dir):
+    """The catalogue object with the smallest magnitude."""
     return brightest(load_points(spark, base_dir))
 
 
 def magnitude_histogram_job(spark, base_dir):
+    """Objects per whole-magnitude bin."""
     return magnitude_histogram(load_points(spark, base_dir))
 
 
 def farthest_pair_job(spark, base_dir):
+    """The two catalogue objects farthest apart."""
     return farthest_pair_of(load_points(spark, base_dir))
 
 
 def densest_stars_job(spark, base_dir):
+    """The ten objects with the most neighbours within radius ten."""
     return densest(load_points(spark, base_dir), 10.0, 10)
 
 
 def star_neighbour_pairs_job(spark, base_dir):
+    """All pairs of distinct objects closer than radius ten."""
     return neighbour_pairs(load_points(spark, base_dir), 10.0)
 
 
 def region_star_share_job(spark, base_dir):
+    """Share of objects brighter than magnitude 20."""
     return hit_rate(load_points(spark, base_dir), F.col("magnitude") < 20, 1.0)

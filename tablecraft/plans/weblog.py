@@ -89,6 +89,7 @@ def request_path(request: str = "request"):
 
 
 def request_count(log: DataFrame) -> DataFrame:
+    """Number of well-formed requests."""
     return log.agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -103,6 +104,7 @@ def requests_by_method(log: DataFrame, method: str = "POST", n: int = 10) -> Dat
 
 
 def distinct_hosts(log: DataFrame) -> DataFrame:
+    """Number of distinct hosts (exact strings)."""
     return log.agg(F.count_distinct("host").alias("n"))
 
 
@@ -112,10 +114,12 @@ def approx_distinct_hosts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def host_counts(log: DataFrame) -> DataFrame:
+    """Requests per host."""
     return log.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_hosts(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` hosts with the most requests; ties by host."""
     ranked = top_k(host_counts(log), [F.col("n").desc(), F.col("host").asc()], k)
     return ranked.select("rank", "host", "n")
 
@@ -132,6 +136,7 @@ def method_counts(log: DataFrame, methods: tuple[str, ...] = ("GET", "POST")) ->
 
 
 def status_distribution(log: DataFrame) -> DataFrame:
+    """Requests per status text, most frequent first."""
     return (
         log.groupBy("status")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -140,18 +145,21 @@ def status_distribution(log: DataFrame) -> DataFrame:
 
 
 def bytes_by_host(log: DataFrame) -> DataFrame:
+    """Requests and bytes served per host (NULL bytes skipped)."""
     return log.groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes")
     )
 
 
 def top_paths(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most requested paths; ties by path."""
     paths = log.select(request_path().alias("path")).where(F.col("path").isNotNull())
     counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, [F.col("n").desc(), F.col("path").asc()], k).select("rank", "path", "n")
 
 
 def daily_status_counts(log: DataFrame) -> DataFrame:
+    """Requests per date and status."""
     return (
         log.where(F.col("ts").isNotNull())
         .groupBy(F.to_date("ts").alias("day"), "status")
@@ -208,6 +216,7 @@ def hosts_without_success(log: DataFrame) -> DataFrame:
 
 
 def error_share_by_day(log: DataFrame) -> DataFrame:
+    """Per date: requests, 4xx/5xx responses and their share."""
     is_error = F.substring("status", 1, 1).isin("4", "5")
     return (
         log.where(F.col("ts").isNotNull())
@@ -218,6 +227,7 @@ def error_share_by_day(log: DataFrame) -> DataFrame:
 
 
 def host_status_sets(log: DataFrame) -> DataFrame:
+    """Per host: the sorted set of status texts it received."""
     return collect_by_key(log, ["host"], "status", out="statuses", distinct=True)
 
 
@@ -233,10 +243,12 @@ def sample_requests(log: DataFrame, fraction: float = 0.8, seed: int = 2) -> Dat
 
 
 def sample_hosts(log: DataFrame, n: int = 100, seed: int = 1) -> DataFrame:
+    """A seeded sample of exactly ``n`` distinct hosts, each equally likely."""
     return sample_distinct(log, "host", n, seed)
 
 
 def hourly_requests(log: DataFrame) -> DataFrame:
+    """Requests, hosts, days and mean requests per day by hour, weekdays against weekends."""
     stamped = log.where(F.col("ts").isNotNull())
     grouped = stamped.groupBy(
         F.dayofweek("ts").isin(1, 7).alias("is_weekend"), F.hour("ts").cast("int").alias("hour")
@@ -375,92 +387,115 @@ def access_log_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def request_count_job(spark, base_dir):
+    """Number of well-formed requests in the access log."""
     return request_count(load_requests(spark, base_dir))
 
 
 def first_post_requests_job(spark, base_dir):
+    """The first ten POST requests in file order."""
     return requests_by_method(load_requests(spark, base_dir), "POST", 10)
 
 
 def distinct_hosts_job(spark, base_dir):
+    """Number of distinct requesting hosts."""
     return distinct_hosts(load_requests(spark, base_dir))
 
 
 def approx_distinct_hosts_job(spark, base_dir):
+    """HyperLogLog estimate of the number of distinct hosts."""
     return approx_distinct_hosts(load_requests(spark, base_dir))
 
 
 def top_hosts_job(spark, base_dir):
+    """The ten busiest hosts."""
     return top_hosts(load_requests(spark, base_dir), 10)
 
 
 def method_counts_job(spark, base_dir):
+    """Number of GET and of POST requests."""
     return method_counts(load_requests(spark, base_dir), ("GET", "POST"))
 
 
 def status_distribution_job(spark, base_dir):
+    """Requests per status code, most frequent first."""
     return status_distribution(load_requests(spark, base_dir))
 
 
 def bytes_by_host_job(spark, base_dir):
+    """Requests and bytes per host."""
     return bytes_by_host(load_requests(spark, base_dir))
 
 
 def top_paths_job(spark, base_dir):
+    """The ten most requested paths."""
     return top_paths(load_requests(spark, base_dir), 10)
 
 
 def daily_status_counts_job(spark, base_dir):
+    """Requests per day and status."""
     return daily_status_counts(load_requests(spark, base_dir))
 
 
 def method_status_grid_job(spark, base_dir):
+    """Request counts for every observed method and status pair, zero included."""
     return method_status_grid(load_requests(spark, base_dir))
 
 
 def new_hosts_by_day_job(spark, base_dir):
+    """Per day: active hosts and hosts seen for the first time."""
     return new_hosts_by_day(load_requests(spark, base_dir))
 
 
 def hosts_get_and_post_job(spark, base_dir):
+    """Hosts that made both GET and POST requests."""
     return hosts_with_methods(load_requests(spark, base_dir), ("GET", "POST"))
 
 
 def hosts_without_success_job(spark, base_dir):
+    """Hosts with 404 responses but no 200."""
     return hosts_without_success(load_requests(spark, base_dir))
 
 
 def error_share_by_day_job(spark, base_dir):
+    """Share of each day's requests ending in an error."""
     return error_share_by_day(load_requests(spark, base_dir))
 
 
 def host_status_sets_job(spark, base_dir):
+    """The set of status codes each host received."""
     return host_status_sets(load_requests(spark, base_dir))
 
 
 def numbered_log_lines_job(spark, base_dir):
+    """Requests numbered from 0 in file order with no gaps."""
     return numbered_requests(load_requests(spark, base_dir))
 
 
 def sample_log_lines_job(spark, base_dir):
+    """Seeded sample with replacement of about eight tenths of the requests."""
     return sample_requests(load_requests(spark, base_dir), 0.8, 2)
 
 
 def sample_hosts_job(spark, base_dir):
+    """A seeded sample of 100 distinct hosts."""
     return sample_hosts(load_requests(spark, base_dir), 100, 1)
 
 
 def repeated_log_lines_job(spark, base_dir):
+    """Raw log lines occurring more than once."""
     return repeated_lines(read_raw(spark, base_dir, "weblog_lines"))
 
 
 def hourly_requests_job(spark, base_dir):
+    """Requests by hour of day, weekdays against weekends."""
     return hourly_requests(load_requests(spark, base_dir))
 
 
 def host_request_gaps_job(spark, base_dir):
+    """Longest pause between consecutive requests of every host."""
     return host_request_gaps(load_requests(spark, base_dir))
 
 
 def late_log_lines_job(spark, base_dir):
+    """Requests logged after newer ones, with how late they arrived."""
     return late_requests(load_requests(spark, base_dir))

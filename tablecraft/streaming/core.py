@@ -68,4 +68,5 @@ def run_available(query) -> None:
 
 
 def source_path(base_dir: str, name: str) -> str:
+    """Location of landing table ``name`` below ``base_dir``."""
     return raw_path(base_dir, name)

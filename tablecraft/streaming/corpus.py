@@ -36,4 +36,5 @@ def word_counts_stream(
 
 
 def stream_word_counts_job(spark, base_dir):
+    """Word counts of the corpus kept current by a checkpointed stream."""
     return word_counts_stream(spark, source_path(base_dir, "corpus_lines"))

@@ -93,4 +93,5 @@ def daily_usage_stream(
 
 
 def stream_meter_daily_usage_job(spark, base_dir):
+    """Daily usage per meter kept current by a checkpointed stream."""
     return daily_usage_stream(spark, source_path(base_dir, "meter_lines"))

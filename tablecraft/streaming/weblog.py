@@ -68,8 +68,10 @@ def status_counts_stream(
 
 
 def stream_ingest_access_log_job(spark, base_dir):
+    """Ingest the access log as a checkpointed stream; returns the request table."""
     return ingest_access_log_stream(spark, source_path(base_dir, "weblog_lines"))
 
 
 def stream_status_counts_job(spark, base_dir):
+    """Requests per status kept current by a checkpointed stream."""
     return status_counts_stream(spark, source_path(base_dir, "weblog_lines"))

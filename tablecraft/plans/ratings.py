@@ -303,6 +303,24 @@ def recommend(model: ALSModel, k: int = 10) -> DataFrame:
     return _explode_ranked(model.recommendForAllUsers(k))
 
 
+def _fetch_groups(classes: list[int], k: int) -> list[tuple[int, list[int]]]:
+    """Group history classes (power-of-four caps) that can share one over-fetch size.
+
+    Starting from the largest class, a smaller class joins the current group
+    while the group's fetch is at most twice what the smaller class needs, so
+    no user fetches more than twice its need and small classes, where ``k``
+    dominates, share one scoring job.
+    """
+    groups: list[tuple[int, list[int]]] = []
+    for c in sorted(classes, reverse=True):
+        need = k + 4**c
+        if groups and groups[-1][0] <= 2 * need:
+            groups[-1][1].append(c)
+        else:
+            groups.append((need, [c]))
+    return groups
+
+
 def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10) -> DataFrame:
     """Every user's ``k`` best-scored items among those the user has not rated.
 
@@ -317,9 +335,9 @@ def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10) -> DataFr
     # at most 16 classes, one small row each
     classes = sorted(r["c"] for r in history.select("c").distinct().collect())
     parts = []
-    for c in classes:
-        users = history.where(F.col("c") == c).select("user")
-        parts.append(model.recommendForUserSubset(users, k + 4**c))
+    for fetch, members in _fetch_groups(classes, k):
+        users = history.where(F.col("c").isin(*members)).select("user")
+        parts.append(model.recommendForUserSubset(users, fetch))
     if not parts:
         return recommend(model, k).limit(0)
     fetched = parts[0]

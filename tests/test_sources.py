@@ -42,3 +42,24 @@ def test_overwrite_table_replaces_content(spark, tmp_path):
     path = str(tmp_path / "t")
     overwrite_table(spark.range(5), path)
     assert overwrite_table(spark.range(3), path).count() == 3
+
+
+def test_read_raw_spreads_only_narrow_scans(spark, tmp_path):
+    from tablecraft.sources.tables import read_raw
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = tmp_path / "narrow"
+    narrow.mkdir()
+    spark.range(100).selectExpr("id AS line_id", "CAST(id AS STRING) AS line").coalesce(1).write.parquet(
+        str(narrow / "corpus_lines.parquet")
+    )
+    assert read_raw(spark, str(narrow), "corpus_lines").rdd.getNumPartitions() == slots
+    assert read_raw(spark, str(narrow), "corpus_lines", spread=False).rdd.getNumPartitions() == 1
+    wide = tmp_path / "wide"
+    wide.mkdir()
+    spark.range(0, 100000, numPartitions=slots).selectExpr("id AS line_id", "CAST(id AS STRING) AS line").write.option(
+        "maxRecordsPerFile", 100000 // slots
+    ).parquet(str(wide / "corpus_lines.parquet"))
+    files = read_raw(spark, str(wide), "corpus_lines", spread=False).rdd.getNumPartitions()
+    if files * 4 > slots:
+        assert read_raw(spark, str(wide), "corpus_lines").rdd.getNumPartitions() == files

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.functions.times import epoch_micros
+
 _BUCKET = "_range_bucket"
 
 
@@ -110,7 +112,7 @@ def consecutive_pairs(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
         *keys,
         F.col(ts).alias("_t"),
         F.to_date(ts).alias("_day"),
-        F.date_trunc("minute", F.col(ts)).alias("_min"),
+        F.floor(epoch_micros(F.col(ts)) / F.lit(60_000_000)).alias("_min"),
     )
     w1 = Window.partitionBy(*keys, "_min").orderBy("_t")
     inner = r.select(*keys, F.lag("_t").over(w1).alias("prev_ts"), F.col("_t").alias("ts"))

@@ -196,3 +196,21 @@ def test_consecutive_pairs_equal_sorted_neighbours(spark):
         stamps = sorted(t for k, t in rows if k == key and t is not None)
         want += [(key, a, b) for a, b in zip(stamps, stamps[1:])]
     assert got == sorted(want)
+
+
+def test_consecutive_pairs_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tablecraft.operators.ordered import consecutive_pairs
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:00-03:00 on 9 March 2025 does not exist in New York; clock times are kept as written
+        stamps = [dt.datetime(2025, 3, 9, 2, 59, 30), dt.datetime(2025, 3, 9, 3, 10), dt.datetime(2025, 3, 9, 1, 59)]
+        df = spark.createDataFrame([("h", t) for t in stamps], "k string, ts timestamp_ntz")
+        got = sorted((r["prev_ts"], r["ts"]) for r in consecutive_pairs(df, ["k"], "ts").collect())
+        ordered = sorted(stamps)
+        assert got == list(zip(ordered, ordered[1:]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

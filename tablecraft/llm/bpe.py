@@ -226,12 +226,13 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     vocab = docs.sparkSession.sparkContext.broadcast(load_vocabulary(docs.sparkSession, vocabulary))
 
     @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(vocab.value)
         for texts in batches:
-            yield pd.Series([[i for w in text for i in w[0]] for block in encoder.blocks(texts) for text in block], dtype=object)
+            ids = (np.array([i for w in text for i in w[0]], dtype=np.int32) for block in encoder.blocks(texts) for text in block)
+            yield pd.Series(list(ids), dtype=object)
 
-    return docs.withColumn("token_ids", ids("text"))
+    return docs.withColumn("token_ids", token_ids("text"))
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFrame:

@@ -8,11 +8,13 @@ query result.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, mixing, near_dedup, quality_rules, secrets, sharding
+from tablecraft.llm import bpe, exact_search, mixing, near_dedup, quality_classifier, quality_rules, secret_scan, sharding, substring_dedup, warc
+from tablecraft.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -35,7 +37,7 @@ def shard_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find credentials in every document, with counts, places and a checksum of the certain ones."""
-    return secrets.report(_table(spark, base_dir, "documents"))
+    return secret_scan.report(_table(spark, base_dir, "documents"))
 
 
 def tokenize_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,3 +59,25 @@ def judge_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group documents whose sets of three-word runs overlap by 85 percent or more."""
     return near_dedup.near_duplicates(_table(spark, base_dir, "documents"), shingle=3, percent=85)
+
+
+def nearest_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 vectors with the highest inner product for every hundredth vector id."""
+    return exact_search.top_k(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def archive_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder and list the records read back."""
+    path = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, base_dir, "pages"), path)
+    return warc.read_archives(spark, path)
+
+
+def remove_repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove every passage of 35 words or more that occurs twice among the documents."""
+    return substring_dedup.removal_report(_table(spark, base_dir, "documents"), window=35)
+
+
+def classify_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document by its text, source and language, and keep the likely good ones."""
+    return quality_classifier.classify(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))

@@ -4,21 +4,23 @@ Each distinct set of shingles gets MinHash samples.  Bands of samples bring
 similar sets into common buckets; all samples are also folded into an odd
 sketch, a bitmap in which each sample flips one bit.  The number of bits in
 which two sketches differ tells how many samples differ, precisely where sets
-are alike, so a bucket's members are compared without their texts.  What the
-sketches propose is confirmed on the full sets, and confirmed links are joined
-to components.
+are alike, so a bucket's members are compared without their texts.
+
+A bucket doesn't emit pairs but a tree over those of its members whose sketches
+look alike, with a margin for the estimate's error.  Joined, the trees make
+families.  Every full set then travels once, to its family, where sets are
+compared exactly: a member is only compared with members that nothing has
+reached yet, so a large group of close copies is soon done with.
 
 Texts with equal sets are one node, so exact copies never meet in a bucket.  A
-bucket links its members to few others instead of emitting all pairs: members
-that are clearly alike hang on one leader, and only doubtful ones are linked to
-the best match in every other cluster.  A large bucket is dealt over several
-tasks, whose leaders meet in the next round.
+large bucket or family is dealt over several tasks, whose groups send a leader
+each to the next round.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -36,10 +38,10 @@ SKETCH_BITS = 512
 ROWS_PER_BAND = 5
 #: Chance that a pair exactly at the threshold shares no band.
 MISS = 1e-5
-#: Sketches estimate a similarity with a standard error of about 0.025.
-#: Below the threshold by ``DOUBT``, a pair is dropped; above it by ``SURE``, one link is enough.
-DOUBT, SURE = 0.10, 0.07
-BUCKET = 1_000
+#: Sketches estimate a similarity with a standard error of about 0.025; pairs further below the threshold are dropped.
+DOUBT = 0.10
+#: Members of a bucket and of a family that one task takes at most.
+BUCKET, FAMILY = 2_000, 4_000
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(SAMPLES + 1, 2 * SAMPLES + 1, dtype=np.uint64))
@@ -102,39 +104,75 @@ def _similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / 2 * np.log1p(-2 * odd) / (2 * SAMPLES)
 
 
-def _bucket_links(sketches: np.ndarray, threshold: float) -> tuple[list[tuple[int, int]], list[int]]:
-    """Links between a bucket's members that are worth confirming, and the leaders of its clusters."""
-    n = len(sketches)
-    if n == 2:
-        close = _similarity(sketches[0], sketches[1:])[0]
-        return [(0, 1)] if close >= threshold - DOUBT else [], [0] if close >= threshold + SURE else [0, 1]
-    near = np.stack([_similarity(s, sketches) for s in sketches])
-    links, leaders, cluster = [], [], np.full(n, -1)
-    for i in range(n):
-        if cluster[i] < 0:
-            own = np.flatnonzero((cluster < 0) & (near[i] >= threshold + SURE))
-            cluster[own] = cluster[i] = i
-            leaders.append(i)
-            links += [(i, j) for j in own.tolist() if j != i]
-    if len(leaders) > 1:
-        for leader in leaders:
-            members = np.flatnonzero(cluster == leader)
-            best = near[:, members].argmax(axis=1)
-            wanted = (near[np.arange(n), members[best]] >= threshold - DOUBT) & (cluster != leader)
-            links += [(i, int(members[best[i]])) for i in np.flatnonzero(wanted).tolist()]
+def _tree(n: int, reached: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list[tuple[int, int]], list[int]]:
+    """Links that hold together what ``reached(i, others)`` connects, and the first member of each group."""
+    left, links, leaders = np.arange(n), [], []
+    while len(left):
+        queue, left = [int(left[0])], left[1:]
+        leaders.append(queue[0])
+        while queue and len(left):
+            i = queue.pop()
+            hit = reached(i, left)
+            links += [(i, j) for j in left[hit].tolist()]
+            queue += left[hit].tolist()
+            left = left[~hit]
     return links, leaders
 
 
-_LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("bucket", pa.int64())])
+def _sketch_tree(table: pa.Table, threshold: float) -> tuple[list[tuple[int, int]], list[int]]:
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(table.num_rows, -1)
+    return _tree(len(sketches), lambda i, left: _similarity(sketches[i], sketches[left]) >= threshold - DOUBT)
+
+
+def _set_tree(table: pa.Table, percent: int) -> tuple[list[tuple[int, int]], list[int]]:
+    column = table["shingles"].combine_chunks()
+    sizes = np.diff(column.offsets.to_numpy())
+    names = np.unique(column.flatten().to_numpy(), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    marked = np.zeros(len(names) + 1, dtype=np.int64)
+    held = {"left": np.arange(len(sizes)), "names": names, "starts": ends - sizes}
+
+    def alike(i: int, left: np.ndarray) -> np.ndarray:
+        if len(left) <= len(held["left"]) // 2:  # forget the sets that are done with
+            held["left"] = left
+            held["names"] = np.concatenate([names[ends[j] - sizes[j] : ends[j]] for j in left])
+            held["starts"] = np.cumsum(sizes[left]) - sizes[left]
+        own = names[ends[i] - sizes[i] : ends[i]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[held["names"]], held["starts"])[np.searchsorted(held["left"], left)]
+        marked[own] = 0
+        return common * 100 >= (sizes[i] + sizes[left] - common) * percent
 
+    return _tree(len(sizes), alike)
 
-def _bucket_pass(members: DataFrame, threshold: float) -> DataFrame:
-    """Rows (a, b, null) for links and (leader, null, bucket) for the leaders of buckets dealt over several tasks."""
+
+def _linked_groups(members: DataFrame, tree: Callable[[pa.Table], tuple[list[tuple[int, int]], list[int]]]) -> DataFrame:
+    """Apply ``tree`` to the rows of each (key, part).
+
+    Gives (a, b, null) for links and, for keys dealt over several parts,
+    (leader, null, key).
+    """
 
     def starts(table: pa.Table) -> np.ndarray:
-        """Where each part of a bucket begins."""
-        bucket, part = table["bucket"].to_numpy(), table["part"].to_numpy()
-        return np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])))
+        """Where each part of a key begins."""
+        key, part = (table[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in ("key", "part"))
+        return np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (part[1:] != part[:-1])))
+
+    def links_of(table: pa.Table) -> pa.RecordBatch:
+        ids, keys, parts = table["set_id"].to_pylist(), table["key"], table["parts"].to_numpy()
+        bounds = [*starts(table).tolist(), len(ids)]
+        a, b, key = [], [], []
+        for start, end in zip(bounds, bounds[1:], strict=False):
+            links, leaders = tree(table.slice(start, end - start)) if end - start > 1 else ([], [0])
+            a += [ids[start + i] for i, _ in links]
+            b += [ids[start + j] for _, j in links]
+            key += [None] * len(links)
+            if parts[start] > 1:
+                a += [ids[start + i] for i in leaders]
+                b += [None] * len(leaders)
+                key += [keys[start].as_py()] * len(leaders)
+        columns = [pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(key, keys.type)]
+        return pa.RecordBatch.from_arrays(columns, names=["a", "b", "key"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []  # a part may go on in the next batch
@@ -147,69 +185,40 @@ def _bucket_pass(members: DataFrame, threshold: float) -> DataFrame:
         if rest:
             yield links_of(pa.Table.from_batches(rest))
 
-    def links_of(table: pa.Table) -> pa.RecordBatch:
-        ids = table["set_id"].to_pylist()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
-        buckets, parts = table["bucket"].to_numpy(), table["parts"].to_numpy()
-        bounds = [*starts(table).tolist(), len(ids)]
-        a, b, bucket = [], [], []
-        for start, end in zip(bounds, bounds[1:], strict=False):
-            links, leaders = _bucket_links(sketches[start:end], threshold) if end - start > 1 else ([], [0])
-            a += [ids[start + i] for i, _ in links]
-            b += [ids[start + j] for _, j in links]
-            bucket += [None] * len(links)
-            if parts[start] > 1:
-                a += [ids[start + i] for i in leaders]
-                b += [None] * len(leaders)
-                bucket += [int(buckets[start])] * len(leaders)
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(bucket, pa.int64())], schema=_LINKS)
+    placed = members.repartition("key", "part").sortWithinPartitions("key", "part")
+    return placed.mapInArrow(rows, f"a binary, b binary, key {members.schema['key'].dataType.simpleString()}")
 
-    placed = members.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-    return placed.mapInArrow(rows, "a binary, b binary, bucket long")
 
+def _links(
+    keyed: DataFrame, values: DataFrame, tree: Callable[[pa.Table], tuple[list[tuple[int, int]], list[int]]], most: int
+) -> DataFrame:
+    """Links between the sets that share a key in ``keyed`` (set_id, key); ``values`` has what ``tree`` compares.
 
-def candidate_links(sets: DataFrame, threshold: float, bucket_size: int = BUCKET) -> DataFrame:
-    """Distinct pairs (a, b) of set_ids that may be similar, enough of them to connect all that are.
-
-    ``sets`` has one row per set_id, with bands and sketch.
+    Keys with more than ``most`` sets are dealt over parts.  Their leaders meet
+    in the next round, in parts twice as large, until there is one.
     """
-    buckets = sets.select("set_id", F.explode("bands").alias("bucket"))
-    found, round_ = None, 0
+    found = None
     while True:
-        sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        # leaders that stay apart meet in ever larger parts, so that the last round has one
-        parts = F.ceil(F.col("n") / (bucket_size * 2**round_)).cast("long")
-        dealt = buckets.join(sizes.select("bucket", parts.alias("parts")), "bucket")
-        part = F.pmod(F.xxhash64("set_id", F.lit(round_)), F.col("parts"))
-        members = dealt.withColumn("part", part).join(sets.select("set_id", "sketch"), "set_id")
-        made = _bucket_pass(members, threshold).checkpoint()
-        links = made.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        dealt = keyed.join(sizes.select("key", F.ceil(F.col("n") / most).alias("parts")), "key")
+        part = F.pmod(F.xxhash64("set_id", F.lit(most)), F.col("parts"))
+        made = _linked_groups(dealt.withColumn("part", part).join(values, "set_id"), tree).checkpoint()
+        links = made.where("b is not null").select("a", "b")
         found = links if found is None else found.unionByName(links)
-        buckets = made.where("b is null").select(F.col("a").alias("set_id"), "bucket")
-        if buckets.isEmpty():
-            return found.distinct()
-        round_ += 1
-
+        keyed, most = made.where("b is null").select(F.col("a").alias("set_id"), "key"), most * 2
+        if keyed.isEmpty():
+            return found
 
-def confirmed_links(docs: DataFrame, owners: DataFrame, links: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The ``links`` whose full sets have ``percent`` or more of their union in common.
 
-    ``owners`` names one document, ``owner``, for each set_id.
-    """
+def _full_sets(docs: DataFrame, owners: DataFrame, shingle: int) -> DataFrame:
+    """The shingles of each set_id in ``owners``, from the text of its document ``owner``."""
 
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, shingle).view(np.int64) for t in texts], dtype=object)
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    needed = owners.join(ends, "set_id")
-    texts = docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("owner"))
-    sets = texts.select("set_id", shingles("text").alias("shingles")).checkpoint()
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - common
-    return links.join(left, "a").join(right, "b").where(common * 100 >= union * percent).select("a", "b")
+    texts = docs.select("doc_id", "text").join(owners, F.col("doc_id") == F.col("owner"))
+    return texts.select("set_id", shingles("text").alias("shingles"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -226,9 +235,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sets = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("owner"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
-    links = candidate_links(sets.select("set_id", "bands", "sketch"), percent / 100)
-    owners = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("owner"))
-    groups = components(confirmed_links(docs, owners, links, shingle, percent))
+    owners = sets.select("set_id", "owner")
+    buckets = sets.select("set_id", F.explode("bands").alias("band")).withColumnRenamed("band", "key")
+    look_alike = _links(buckets, sets.select("set_id", "sketch"), lambda t: _sketch_tree(t, percent / 100), BUCKET)
+    families = components(look_alike).select(F.col("id").alias("set_id"), F.col("component").alias("key")).checkpoint()
+    shingles = _full_sets(docs, owners.join(families.select("set_id"), "set_id"), shingle)
+    groups = components(_links(families, shingles, lambda t: _set_tree(t, percent), FAMILY))
     named = owners.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )

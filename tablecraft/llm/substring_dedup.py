@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,20 +190,22 @@ def _single_ranges(windows: DataFrame, window: int) -> DataFrame:
 
 def _candidates(docs: DataFrame, window: int, often: int) -> DataFrame:
     """The documents with repeated minimisers: (doc_id, text, few, many), the last two by how often those occur."""
-    found = _minimisers(docs, window)
+    found = _minimisers(docs, window).persist(StorageLevel.DISK_ONLY)
     totals = found.groupBy("minimiser").agg(F.sum("n").alias("total")).where("total > 1")
     shared = found.join(totals, "minimiser")
     listed = shared.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("total") < often, F.col("minimiser"))).alias("few"),
         F.collect_list(F.when(F.col("total") >= often, F.col("minimiser"))).alias("many"),
     )
-    return docs.select("doc_id", "text").where("text is not null").join(listed, "doc_id")
+    candidates = docs.select("doc_id", "text").where("text is not null").join(listed, "doc_id").checkpoint()
+    found.unpersist()
+    return candidates
 
 
 def _cut_texts(docs: DataFrame, window: int, often: int) -> DataFrame:
     """Texts that lose words: (doc_id, n_words, n_removed, kept)."""
     checkpoint_dir(docs.sparkSession)  # checkpoint() needs the shared folder to be set
-    candidates = _candidates(docs, window, often).checkpoint()
+    candidates = _candidates(docs, window, often)
     ranges = _bucket_ranges(_pieces(candidates, "few", window, single=False), window)
     single = candidates.where(F.size("many") > 0)
     ranges = ranges.unionByName(_single_ranges(_pieces(single, "many", window, single=True), window))

@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole number written with digits only.
-WHOLE_PATTERN = r"^[0-9]{1,38}$"
+WHOLE_PATTERN = r"^[0-9]{1,38}\z"
 
 _INF = float("inf")
 
@@ -50,7 +50,7 @@ def signed_whole(text: Column | str) -> Column:
     """A signed whole number (``-?digits``) as a bigint; NULL for any other text or on overflow."""
     text = _col(text)
     wide = F.when(
-        F.coalesce(text.rlike(r"^[+-]?[0-9]{1,38}$"), F.lit(False)), text.cast("decimal(38,0)")
+        F.coalesce(text.rlike(r"^[+-]?[0-9]{1,38}\z"), F.lit(False)), text.cast("decimal(38,0)")
     )
     in_range = (wide >= F.lit(-(2**63))) & (wide <= F.lit(2**63 - 1))
     return F.when(in_range, wide.cast("bigint"))

@@ -24,7 +24,7 @@ def split_words(line: Column | str) -> Column:
     a line of only spaces gives ``[]``.  Tabs, case and punctuation are untouched.
     """
     line = _col(line)
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, r" +\z", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))
@@ -42,7 +42,7 @@ def split_fields(value: Column | str, sep: str, keep_trailing: bool = True) -> C
     pattern = re.escape(sep)
     if keep_trailing:
         return F.split(value, pattern, -1)
-    trimmed = F.regexp_replace(value, f"(?:{pattern})+$", "")
+    trimmed = F.regexp_replace(value, f"(?:{pattern})+\\z", "")
     return (
         F.when(value == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # English month abbreviations in calendar order, as written in access logs.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_LOG_STAMP = r"^\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_LOG_STAMP = r"^\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+_DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
 
 
 def _int_group(text: Column, pattern: str, idx: int) -> Column:

@@ -22,12 +22,17 @@ def hash_uniform(seed: int, *cols: Column | str) -> Column:
 
 
 def poisson_thresholds(mean: float, tail: float = 1e-17) -> list[float]:
-    """Cumulative Poisson probabilities P(K <= j) until the remaining tail is negligible."""
+    """Cumulative Poisson probabilities P(K <= j) until the remaining tail is negligible.
+
+    The table grows with the mean, which must not be above 500.
+    """
+    if mean > 500:
+        raise ValueError(f"a mean of {mean} copies is too large to draw; repeat the table first")
     out, cdf, term, j = [], 0.0, math.exp(-mean), 0
     while True:
         cdf += term
         out.append(min(cdf, 1.0))
-        if 1.0 - cdf <= tail or j > 1000:
+        if j > mean and term <= tail:
             return out
         j += 1
         term *= mean / j

@@ -236,10 +236,6 @@ def _partial_hulls(batches):
         yield hull
 
 
-# Hulls up to this many vertices compare all vertex pairs; larger ones use antipodal candidates.
-_ALL_PAIRS_MAX = 2000
-
-
 def _antipodal_candidates(xs: np.ndarray, ys: np.ndarray, eps: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
     """Vertex pairs of a convex polygon (counter-clockwise) that admit parallel supporting lines.
 
@@ -291,8 +287,8 @@ def _farthest_in_hull(batches):
         both = sorted(merged["id"])[:2]
         yield pd.DataFrame({"id_a": [both[0]], "id_b": [both[-1]], "distance": [0.0]})
         return
-    if n <= _ALL_PAIRS_MAX:
-        ia, ib = np.triu_indices(n, k=1)
+    if n == 2:  # a line has no inside, and so no order of its edges
+        ia, ib = np.array([0]), np.array([1])
     else:
         ia, ib = _antipodal_candidates(xs, ys)
         keep = ia != ib

@@ -22,7 +22,7 @@ from tablecraft.functions import signed_whole, split_fields, strict_double, whol
 from tablecraft.operators.ranking import top_k, top_k_per_key
 from tablecraft.operators.relational import concat_by_key
 from tablecraft.session import checkpoint_dir, source_table_path
-from tablecraft.sources.store import overwrite_table
+from tablecraft.sources.store import is_missing, overwrite_table
 from tablecraft.sources.tables import read_raw
 
 MAX_ID = 2**31 - 1
@@ -112,7 +112,9 @@ def upsert_ratings_into(spark: SparkSession, path: str, batch: DataFrame, bucket
     incoming = batch.select(*MERGE_COLUMNS).withColumn("bucket", _bucket(buckets))
     try:
         stored = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         stored = None
     if stored is None:
         merged = current_ratings(incoming.drop("bucket")).withColumn("version", F.lit(1))

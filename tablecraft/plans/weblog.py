@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import (
-    drop_prefix,
     emit_if,
     epoch_micros,
     log_timestamp,
@@ -60,7 +59,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         F.size("_f").alias("_n"),
         F.get("_f", 0).alias("host"),
         log_timestamp(F.get("_f", 3)).alias("ts"),
-        drop_prefix(F.substring_index(request, " ", 1), 1).alias("method"),
+        F.regexp_replace(F.substring_index(request, " ", 1), '^"', "").alias("method"),
         request.alias("request"),
         F.get("_f", 6).alias("status"),
         signed_whole(F.get("_f", 7)).alias("bytes"),

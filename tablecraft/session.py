@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,15 +39,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables (quarantine, parsed tables, models).
+    """Folder under which jobs keep their tables, models and stream progress.
 
-    Defaults to a ``tables`` folder beside the checkpoint folder's contents;
-    ``spark.tablecraft.output.dir`` overrides it.
+    ``spark.tablecraft.output.dir``, or else ``tablecraft-tables`` in the
+    configured checkpoint folder.  Spark checkpoints into a sub-folder with a
+    new name for every application; what must outlive one stays out of it.
     """
     explicit = spark.conf.get(_OUTPUT_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
+    base = checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
     return f"{base}/tablecraft-tables"
 
 
@@ -67,11 +67,6 @@ def source_table_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return table_path(spark, source_tag(base_dir), *parts)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, never-reused path for intermediate tables of one run."""
-    return table_path(spark, "_scratch", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local paths can be inspected with ``os``."""
     if path.startswith("file:"):

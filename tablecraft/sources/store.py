@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether reading failed because no table has been written yet, not because it can't be read."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``path`` replacing what was there, and return the stored table.
 

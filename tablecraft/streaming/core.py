@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.session import checkpoint_dir, local_path, source_tag, table_path
+from tablecraft.session import local_path, source_tag, table_path
+from tablecraft.sources.store import is_missing
 from tablecraft.sources.tables import RAW_SCHEMAS, raw_path
 
 BATCH = "batch_id"
@@ -33,11 +34,14 @@ def stream_raw(spark: SparkSession, path: str, name: str, files_per_batch: int |
 
 
 def stream_locations(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """Checkpoint and output folders of a streaming job, one pair per source location."""
+    """Checkpoint and output folders of a streaming job, one pair per source location.
+
+    They lie in one folder, so neither outlives the other and a new application
+    goes on where the last one stopped.
+    """
     tag = source_tag(source)
-    ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{tag}"
-    out = table_path(spark, "streams", f"{job}-{tag}")
-    return ckpt, out
+    folder = table_path(spark, "streams", f"{job}-{tag}")
+    return f"{folder}/progress", f"{folder}/rows"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -49,7 +53,9 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batch folders under ``path`` (empty when none was written)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
 
 

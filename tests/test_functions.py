@@ -133,3 +133,24 @@ def test_durations_ignore_the_session_time_zone(spark):
         assert row["us"] == int((datetime.datetime(2025, 3, 9, 3, 30, 0, 500000) - datetime.datetime(1970, 1, 1)).total_seconds() * 1e6)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_closing_line_terminators_are_text(spark):
+    for end in ("\r", "\u0085", "\u2028", "\n"):
+        df = spark.createDataFrame([(f"hello  {end}",)], "line string")
+        assert df.select(split_words("line").alias("w")).first()["w"] == ["hello", "", end]
+        assert df.select(strict_double(F.lit(f"4{end}")).alias("x")).first()["x"] is None
+
+
+def test_second_sixty_is_no_time(spark):
+    one = spark.range(1)
+    assert one.select(log_timestamp(F.lit("[01/Mar/2025:23:59:60")).alias("t")).first()["t"] is None
+    assert one.select(day_month_year_timestamp(F.lit("1/3/2025"), F.lit("23:59:60")).alias("t")).first()["t"] is None
+
+
+def test_unquoted_request_keeps_its_first_character(spark):
+    from tablecraft.plans.weblog import parse_access_log
+
+    line = "host - - [01/Mar/2025:10:00:00 -0400] - 400 5"
+    row = parse_access_log(spark.createDataFrame([(1, line)], "line_id long, line string")).first()
+    assert row["method"] == "-"

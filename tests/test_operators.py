@@ -40,10 +40,10 @@ def test_max_before_equals_running_maximum(spark):
 
 
 def test_zip_rows_pairs_by_position(spark):
-    a = spark.createDataFrame([("dog", 1), ("cat", 2), ("owl", 3), ("gnu", 4), ("ant", 5)], "w string, o int")
+    a = spark.createDataFrame([("pear", 1), ("fig", 2), ("plum", 3), ("lime", 4), ("date", 5)], "w string, o int")
     b = spark.createDataFrame([(i, i * 10) for i in range(1, 6)], "n int, o2 int")
     got = sorted((r["w"], r["n"]) for r in zip_rows(a, b, "o", "o2").collect())
-    assert got == [("ant", 5), ("cat", 2), ("dog", 1), ("gnu", 4), ("owl", 3)]
+    assert got == [("date", 5), ("fig", 2), ("lime", 4), ("pear", 1), ("plum", 3)]
 
 
 def test_top_k_breaks_ties_by_key(spark):
@@ -173,7 +173,7 @@ def test_farthest_pair_on_a_large_hull_equals_brute_force(spark):
         row = farthest_pair(df.repartition(6)).first()
         assert (row["id_a"], row["id_b"]) == want and row["distance"] == top
         order = spatial._hull_indices(xs, ys)
-        assert len(order) > spatial._ALL_PAIRS_MAX
+        assert len(order) > 2000
 
 
 def test_consecutive_pairs_equal_sorted_neighbours(spark):

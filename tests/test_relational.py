@@ -36,21 +36,21 @@ def test_set_operations_on_ranges(spark):
 
 
 def test_joins_of_repeated_keys(spark):
-    left = spark.createDataFrame([(k, f"l{i}") for i, k in enumerate([3, 6, 6, 3, 8])], "k int, lv string")
-    right = spark.createDataFrame([(k, f"r{i}") for i, k in enumerate([3, 3, 3, 6, 6, 6, 4, 4, 3])], "k int, rv string")
-    assert left.join(right, "k").count() == 14
-    assert left.join(right, "k", "left").count() == 15
-    assert left.join(right, "k", "right").count() == 16
+    left = spark.createDataFrame([(k, f"l{i}") for i, k in enumerate([1, 2, 2, 5])], "k int, lv string")
+    right = spark.createDataFrame([(k, f"r{i}") for i, k in enumerate([2, 2, 2, 1, 7])], "k int, rv string")
+    assert left.join(right, "k").count() == 7
+    assert left.join(right, "k", "left").count() == 8
+    assert left.join(right, "k", "right").count() == 8
 
 
 def test_concat_and_collect_by_key(spark):
-    words = ["dog", "tiger", "lion", "cat", "panther", "eagle"]
+    words = ["red", "green", "blue", "tan", "crimson", "black"]
     df = spark.createDataFrame([(len(w), w, i) for i, w in enumerate(words)], "k int, w string, pos int")
     got = {r["k"]: r["text"] for r in concat_by_key(df, ["k"], "w", ["pos"]).collect()}
-    assert got == {3: "dogcat", 4: "lion", 5: "tigereagle", 7: "panther"}
-    df2 = spark.createDataFrame([(w, len(w)) for w in words + ["lion"]], "w string, n int")
+    assert got == {3: "redtan", 4: "blue", 5: "greenblack", 7: "crimson"}
+    df2 = spark.createDataFrame([(w, len(w)) for w in words + ["blue"]], "w string, n int")
     got = {r["w"]: r["values"] for r in collect_by_key(df2, ["w"], "n").collect()}
-    assert len(got) == 6 and got["lion"] == [4, 4]
+    assert len(got) == 6 and got["blue"] == [4, 4]
     nulls = spark.createDataFrame([(1, "b", 2), (1, "a", None), (1, "c", 1)], "k int, w string, o int")
     assert concat_by_key(nulls, ["k"], "w", ["o"]).first()["text"] == "acb"
 

@@ -22,9 +22,11 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 #: Split pattern of the byte-level vocabularies: letters, digits or other characters with at most one space before
 #: them, English contractions, and white space.
@@ -224,15 +226,21 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     empty text has no tokens.
     """
     vocab = docs.sparkSession.sparkContext.broadcast(load_vocabulary(docs.sparkSession, vocabulary))
+    docs = docs.drop("token_ids")
 
-    @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocab.value)
-        for texts in batches:
-            ids = (np.array([i for w in text for i in w[0]], dtype=np.int32) for block in encoder.blocks(texts) for text in block)
-            yield pd.Series(list(ids), dtype=object)
-
-    return docs.withColumn("token_ids", token_ids("text"))
+        for batch in batches:
+            done = 0
+            for block in encoder.blocks(batch["text"].to_pylist()):
+                ids = [np.array([i for w in text for i in w[0]], dtype=np.int32) for text in block]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                part = batch.slice(done, len(block))
+                done += len(block)
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "token_ids"])
+
+    return docs.mapInArrow(rows, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFrame:

@@ -32,8 +32,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 #: them, English contractions, and white space.
 SPLIT = r""" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_CHARS = 8_000_000
-REMEMBERED_WORDS = 400_000
+BLOCK_CHARS = 4_000_000
+REMEMBERED_WORDS = 250_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -232,7 +232,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         encoder = Encoder(vocab.value)
         for batch in batches:
             done = 0
-            for block in encoder.blocks(batch["text"].to_pylist()):
+            for block in encoder.blocks(text.as_py() for text in batch["text"]):
                 ids = [np.array([i for w in text for i in w[0]], dtype=np.int32) for text in block]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))

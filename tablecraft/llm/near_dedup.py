@@ -14,11 +14,13 @@ reached yet, so a large group of close copies is soon done with.
 
 Texts with equal sets are one node, so exact copies never meet in a bucket.  A
 large bucket or family is dealt over several tasks, whose groups send a leader
-each to the next round.
+each to the next round.  What these rounds leave apart is compared in full, part
+by part, so no link depends on how the sets were dealt.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from hashlib import sha256
@@ -189,25 +191,61 @@ def _linked_groups(members: DataFrame, tree: Callable[[pa.Table], tuple[list[tup
     return placed.mapInArrow(rows, f"a binary, b binary, key {members.schema['key'].dataType.simpleString()}")
 
 
-def _links(
+def _groups(
     keyed: DataFrame, values: DataFrame, tree: Callable[[pa.Table], tuple[list[tuple[int, int]], list[int]]], most: int
 ) -> DataFrame:
-    """Links between the sets that share a key in ``keyed`` (set_id, key); ``values`` has what ``tree`` compares.
+    """Groups of the sets that ``tree`` links, directly or in turn, within a key: (id, component).
 
-    Keys with more than ``most`` sets are dealt over parts.  Their leaders meet
-    in the next round, in parts twice as large, until there is one.
+    ``keyed`` has set_id and key, ``values`` what ``tree`` compares.  Keys with
+    more than ``most`` sets are dealt over parts, whose leaders meet in further
+    rounds while these join groups.  That is all for a key whose sets hang
+    together by then; others are finished by :func:`_meetings`.
     """
-    found = None
-    while True:
+    found, large, count = None, None, 0
+    for turn in itertools.count():
         sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         dealt = keyed.join(sizes.select("key", F.ceil(F.col("n") / most).alias("parts")), "key")
-        part = F.pmod(F.xxhash64("set_id", F.lit(most)), F.col("parts"))
-        made = _linked_groups(dealt.withColumn("part", part).join(values, "set_id"), tree).checkpoint()
+        dealt = dealt.withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(turn)), F.col("parts")))
+        made = _linked_groups(dealt.join(values, "set_id"), tree).checkpoint()
         links = made.where("b is not null").select("a", "b")
         found = links if found is None else found.unionByName(links)
-        keyed, most = made.where("b is null").select(F.col("a").alias("set_id"), "key"), most * 2
-        if keyed.isEmpty():
-            return found
+        large = dealt.where("parts > 1") if large is None else large
+        keyed, before = made.where("b is null").select(F.col("a").alias("set_id"), "key"), count
+        count = keyed.count()
+        if not count or (turn and count * 2 > before):
+            break
+    groups = components(found)
+    if not turn:  # no key was dealt over parts
+        return groups
+    meetings = _meetings(large, groups.checkpoint(), most).checkpoint()
+    if meetings.isEmpty():
+        return groups
+    return components(found.unionByName(_linked_groups(meetings.join(values, "set_id"), tree).select("a", "b")))
+
+
+def _meetings(large: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    """Parts in which sets of different groups of a large key meet: (set_id, key, parts, part).
+
+    Sets outside the key's largest group are strays.  These are dealt over
+    piles, and every pile meets every part of the key once, so that each stray
+    is compared with each set and no task holds more than a part and a pile.
+    """
+    grouped = large.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")
+    )
+    sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), (F.sum("n") - F.max("n")).alias("strays")
+    )
+    split = grouped.join(largest.where("strays > 0"), "key").withColumn("piles", F.ceil(F.col("strays") / most))
+    pile = F.pmod(F.xxhash64("set_id", F.lit(-1)), F.col("piles"))
+    every_pile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("piles") - 1))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    members = split.withColumn("pile", every_pile)
+    strays = split.where("component != largest").withColumn("pile", pile).withColumn("part", every_part)
+    return members.unionByName(strays).select(
+        "set_id", "key", F.lit(1).cast("long").alias("parts"), (F.col("part") * F.col("piles") + F.col("pile")).alias("part")
+    )
 
 
 def _full_sets(docs: DataFrame, owners: DataFrame, shingle: int) -> DataFrame:
@@ -237,10 +275,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     )
     owners = sets.select("set_id", "owner")
     buckets = sets.select("set_id", F.explode("bands").alias("band")).withColumnRenamed("band", "key")
-    look_alike = _links(buckets, sets.select("set_id", "sketch"), lambda t: _sketch_tree(t, percent / 100), BUCKET)
-    families = components(look_alike).select(F.col("id").alias("set_id"), F.col("component").alias("key")).checkpoint()
+    look_alike = _groups(buckets, sets.select("set_id", "sketch"), lambda t: _sketch_tree(t, percent / 100), BUCKET)
+    families = look_alike.select(F.col("id").alias("set_id"), F.col("component").alias("key")).checkpoint()
     shingles = _full_sets(docs, owners.join(families.select("set_id"), "set_id"), shingle)
-    groups = components(_links(families, shingles, lambda t: _set_tree(t, percent), FAMILY))
+    groups = _groups(families, shingles, lambda t: _set_tree(t, percent), FAMILY)
     named = owners.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )

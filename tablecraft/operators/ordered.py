@@ -1,90 +1,69 @@
 """Order-dependent operators that stay distributed.
 
 A window ordered over a whole table with no partition key moves every row
-into one task.  These operators instead cut the ordering column into range
-buckets whose bounds are fixed once as literals (so recomputation after a
-lost executor gives the same buckets), do the ordered work inside each
-bucket, and carry what crosses bucket borders through a table with one row
-per bucket.
+into one task.  These operators instead cut a unique integer id, such as a
+line number, into ranges of fixed width.  A range never holds more rows than
+its width, however many rows there are, and needs no pass over the data to be
+found.  The ordered work happens inside each range, and what crosses borders
+comes from a table with one row per range.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.times import epoch_micros
 
-_BUCKET = "_range_bucket"
-
-
-def range_bounds(df: DataFrame, col: str, buckets: int, relative_error: float = 0.001) -> list:
-    """Cut points splitting ``col`` into about ``buckets`` equal ranges (one distributed job)."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(col, probs, relative_error)
-    return sorted(set(cuts))
-
+_RANGE = "_id_range"
+#: Ids per range, and ranges per block when what lies before a range is combined.
+WIDTH, BLOCK = 100_000, 1_000
 
-def bucket_expr(col: Column, bounds: list) -> Column:
-    """Bucket number of ``col`` for sorted literal ``bounds``: a balanced comparison tree."""
 
-    def build(lo: int, hi: int) -> Column:
-        # buckets lo..hi; bucket i holds values in [bounds[i-1], bounds[i])
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(col < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+def _combined_before(df: DataFrame, value: Column, over_ranges: Callable[[str], Column]) -> DataFrame:
+    """``value`` aggregated per range, then over what lies before it: (range, _in_block, _in_blocks).
 
-    return build(0, len(bounds))
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Bucket count that grows with the input: at least the shuffle partition count."""
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, df.rdd.getNumPartitions())
+    The second aggregate is taken inside blocks of ranges and over blocks, so
+    that no window holds all ranges.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    ranges = df.groupBy(_RANGE).agg(value.alias("_v")).withColumn("_block", F.floor(F.col(_RANGE) / BLOCK))
+    blocks = ranges.groupBy("_block").agg(over_ranges("_v").alias("_b"))
+    before = blocks.select("_block", over_ranges("_b").over(Window.orderBy("_block").rowsBetween(*earlier)).alias("_in_blocks"))
+    inside = Window.partitionBy("_block").orderBy(_RANGE).rowsBetween(*earlier)
+    return ranges.withColumn("_in_block", over_ranges("_v").over(inside)).join(before, "_block").select(
+        _RANGE, "_in_block", "_in_blocks"
+    )
 
 
-def with_index(df: DataFrame, order_col: str, index_col: str = "row_index", buckets: int | None = None) -> DataFrame:
-    """Number rows 0, 1, 2, ... in ``order_col`` order with no gaps; ``order_col`` must be unique."""
-    buckets = buckets or default_buckets(df)
-    bounds = range_bounds(df, order_col, buckets)
-    bucketed = df.withColumn(_BUCKET, bucket_expr(F.col(order_col), bounds))
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(_BUCKET).orderBy(order_col)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    # offsets has one row per bucket, a size fixed by the literal bounds
+def with_index(df: DataFrame, order_col: str, index_col: str = "row_index", width: int = WIDTH) -> DataFrame:
+    """Number rows 0, 1, 2, ... in ``order_col`` order with no gaps; ``order_col`` holds unique integers."""
+    ranged = df.withColumn(_RANGE, F.floor(F.col(order_col) / width))
+    offsets = _combined_before(ranged, F.count(F.lit(1)), F.sum)
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy(_RANGE).orderBy(order_col)))
+    index = F.coalesce("_in_block", F.lit(0)) + F.coalesce("_in_blocks", F.lit(0)) + F.col("_rn") - 1
     return (
-        numbered.join(F.broadcast(offsets), _BUCKET)
-        .withColumn(index_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint"))
-        .drop(_BUCKET, "_rn", "_offset")
+        numbered.join(offsets, _RANGE)
+        .withColumn(index_col, index.cast("bigint"))
+        .drop(_RANGE, "_rn", "_in_block", "_in_blocks")
     )
 
 
-def max_before(
-    df: DataFrame, order_col: str, value_col: str, out_col: str, buckets: int | None = None
-) -> DataFrame:
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, width: int = WIDTH) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over all rows with a smaller ``order_col``.
 
-    NULL for the first row.  ``order_col`` must be unique.
+    NULL for the first row.  ``order_col`` holds unique integers.
     """
-    buckets = buckets or default_buckets(df)
-    bounds = range_bounds(df, order_col, buckets)
-    bucketed = df.withColumn(_BUCKET, bucket_expr(F.col(order_col), bounds))
-    per_bucket = bucketed.groupBy(_BUCKET).agg(F.max(value_col).alias("_bmax"))
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(_BUCKET, F.max("_bmax").over(earlier).alias("_carry"))
-    within = Window.partitionBy(_BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.max(value_col).over(within))
-    # carried has one row per bucket, a size fixed by the literal bounds
+    ranged = df.withColumn(_RANGE, F.floor(F.col(order_col) / width))
+    carried = _combined_before(ranged, F.max(value_col), F.max)
+    within = Window.partitionBy(_RANGE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        local.join(F.broadcast(carried), _BUCKET)
-        .withColumn(out_col, F.greatest(F.col("_local"), F.col("_carry")))
-        .drop(_BUCKET, "_local", "_carry")
+        ranged.withColumn("_local", F.max(value_col).over(within))
+        .join(carried, _RANGE)
+        .withColumn(out_col, F.greatest("_local", "_in_block", "_in_blocks"))
+        .drop(_RANGE, "_local", "_in_block", "_in_blocks")
     )
 
 

@@ -98,8 +98,3 @@ def sample_n(df: DataFrame, n: int, id_cols: Sequence[str], seed: int) -> DataFr
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
     return df.withColumn("_h", h).orderBy("_h", *id_cols).limit(n).drop("_h")
-
-
-def tag_partition(df: DataFrame, out: str = "partition") -> DataFrame:
-    """Label each row with the partition that holds it (depends on the physical layout)."""
-    return df.withColumn(out, F.spark_partition_id())

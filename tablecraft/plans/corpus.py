@@ -60,6 +60,24 @@ def top_words(lines: DataFrame, k: int = 10, min_len: int = 0) -> DataFrame:
     return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k).select("rank", "word", "n")
 
 
+def term_weights(lines: DataFrame) -> DataFrame:
+    """How characteristic each word is of each line that holds it: (line_id, word, n, n_lines, weight).
+
+    The weight is the word's count in the line times the logarithm of the share
+    of lines it is in, inverted.  Empty tokens are no words, and lines without
+    words don't count.  Lines are counted from per-line counts, partially in each
+    task, so a word of every line is no bottleneck.
+    """
+    tokens = lines.select("line_id", F.explode(split_words(F.col("line"))).alias("word")).where("word != ''")
+    per_line = tokens.groupBy("line_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    per_word = per_line.groupBy("word").agg(F.count(F.lit(1)).alias("n_lines"))
+    has_word = F.exists(split_words(F.col("line")), lambda w: w != "")
+    total = lines.agg(F.count_if(has_word)).scalar()
+    return per_line.join(per_word, "word").select(
+        "line_id", "word", "n", "n_lines", (F.col("n") * F.ln(total / F.col("n_lines"))).alias("weight")
+    )
+
+
 def character_counts(lines: DataFrame) -> DataFrame:
     """Occurrences of every code point inside tokens (spaces never occur)."""
     chars = words(lines).select(F.explode(characters(F.col("word"))).alias("ch"))
@@ -149,3 +167,8 @@ def approx_vocabulary_size_job(spark, base_dir):
 def character_counts_job(spark, base_dir):
     """Occurrences of every character inside corpus tokens."""
     return character_counts(load_lines(spark, base_dir))
+
+
+def corpus_term_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search index of the corpus: the weight of every word in every line that holds it."""
+    return term_weights(read_raw(spark, base_dir, "corpus_lines"))

@@ -44,3 +44,9 @@ UNION ALL SELECT * FROM (SELECT 'top_words', CAST(row_number() OVER (ORDER BY n
                          FROM wc ORDER BY n DESC, word LIMIT 10)
 UNION ALL SELECT * FROM (SELECT 'top_long_words', CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER), word, n
                          FROM wc WHERE length(word) >= 6 ORDER BY n DESC, word LIMIT 10)"""
+
+CORPUS_TERM_WEIGHTS_SQL = f"""WITH {TOKENS_SQL},
+per_line AS (SELECT line_id, word, count(*)::BIGINT AS n FROM tokens WHERE word != '' GROUP BY ALL),
+per_word AS (SELECT word, count(*)::BIGINT AS n_lines FROM per_line GROUP BY word)
+SELECT line_id, word, n, n_lines, n * ln((SELECT count(DISTINCT line_id) FROM per_line) / n_lines) AS weight
+FROM per_line JOIN per_word USING (word)"""

@@ -181,7 +181,7 @@ def rated_items_without_title(current: DataFrame, titles: DataFrame) -> DataFram
 
 def titles_never_rated(current: DataFrame, titles: DataFrame) -> DataFrame:
     """Catalogue items that nobody has rated."""
-    return titles.join(current.select("item"), "item", "left_anti").select("item", "title")
+    return titles.join(current.select("item").distinct(), "item", "left_anti").select("item", "title")
 
 
 def rating_value_counts(current: DataFrame) -> DataFrame:
@@ -237,12 +237,16 @@ def train_als(
     iterations: int = 15,
     reg: float = 0.01,
     seed: int = 0,
-    blocks: int | None = None,
+    item_blocks: int = 10,
 ) -> ALSModel:
-    """Explicit-feedback ALS; lineage is cut at the session's checkpoint folder."""
+    """Explicit-feedback ALS; lineage is cut at the session's checkpoint folder.
+
+    Scoring takes a task for each pair of a user and an item block, so only the
+    number of user blocks follows the shuffle partitions.
+    """
     spark = current.sparkSession
     checkpoint_dir(spark)
-    blocks = blocks or max(10, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    user_blocks = max(10, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -254,8 +258,8 @@ def train_als(
         implicitPrefs=False,
         nonnegative=False,
         seed=seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=user_blocks,
+        numItemBlocks=item_blocks,
         checkpointInterval=10,
     )
     return als.fit(current.select("user", "item", "rating"))
@@ -275,6 +279,14 @@ def predict_pairs(model: ALSModel, current: DataFrame) -> DataFrame:
     )
 
 
+def score_best_known(model: ALSModel, current: DataFrame, k: int = 10) -> DataFrame:
+    """Predicted score of the ``k`` most rated items for every user, rated or not: (user, item, prediction)."""
+    counts = current.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    items = top_k(counts, [F.col("n").desc(), F.col("item").asc()], k).agg(F.collect_list("item")).scalar()
+    pairs = current.select("user").distinct().select("user", F.explode(items).alias("item"))
+    return model.transform(pairs).select("user", "item", F.col("prediction").cast("float").alias("prediction"))
+
+
 def training_mse(model: ALSModel, current: DataFrame) -> DataFrame:
     """Rows and mean squared error of the model on the given ratings."""
     scored = predict_pairs(model, current)
@@ -444,13 +456,30 @@ def _fit(spark, base_dir, **params):
     return current, train_als(current, **params)
 
 
+def _fit_and_store(spark, base_dir, current):
+    model = train_als(current)
+    model.write().overwrite().save(source_table_path(spark, base_dir, "models", "als"))
+    return model
+
+
+def score_with_saved_model_job(spark, base_dir):
+    """How each user would like the ten most rated items, by the stored model; fits one only if none is stored."""
+    current = load_current(spark, base_dir)
+    try:
+        model = ALSModel.load(source_table_path(spark, base_dir, "models", "als"))
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        model = _fit_and_store(spark, base_dir, current)
+    return score_best_known(model, current, 10)
+
+
 def movie_recommendation_report_job(spark, base_dir):
     """Whole recommendation job: ingest, merge, fit, save the model, titled top-10 per user."""
     ingest_ratings_job(spark, base_dir)
     current = upsert_ratings_job(spark, base_dir)
     titles = ingest_titles_job(spark, base_dir)
-    model = train_als(current)
-    model.write().overwrite().save(source_table_path(spark, base_dir, "models", "als"))
+    model = _fit_and_store(spark, base_dir, current)
     recs = recommend(model, 10)
     return with_titles(recs, titles).select("user", "rank", "item", "title", "score")
 

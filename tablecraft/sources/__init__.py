@@ -1,14 +1,12 @@
 """Typed access to the raw landing tables and generic line sources."""
 
 from tablecraft.sources.tables import RAW_SCHEMAS, read_raw, raw_path
-from tablecraft.sources.lines import from_values, int_range, read_delimited, read_lines
+from tablecraft.sources.lines import read_delimited, read_lines
 
 __all__ = [
     "RAW_SCHEMAS",
     "read_raw",
     "raw_path",
-    "from_values",
-    "int_range",
     "read_delimited",
     "read_lines",
 ]

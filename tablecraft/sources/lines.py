@@ -1,23 +1,11 @@
-"""Generic sources: literal rows, integer ranges, text lines, delimited files."""
+"""Generic sources: text lines and delimited files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def from_values(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
-    """A table from literal rows (small, caller-supplied data only)."""
-    return spark.createDataFrame(list(rows), schema)
-
-
-def int_range(spark: SparkSession, lo: int, hi: int, parts: int | None = None) -> DataFrame:
-    """Integers ``lo`` to ``hi`` inclusive as column ``value``, generated on the executors."""
-    return spark.range(lo, hi + 1, numPartitions=parts).withColumnRenamed("id", "value")
-
-
 def read_lines(spark: SparkSession, path: str, parts: int | None = None) -> DataFrame:
     """One row per text line (``line``) of any Hadoop-readable path; gzip is decompressed.
 

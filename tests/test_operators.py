@@ -16,7 +16,7 @@ from tablecraft.operators.spatial import farthest_pair, neighbour_counts, radius
 def test_with_index_has_no_gaps_for_sparse_ids(spark):
     ids = sorted(random.Random(3).sample(range(10**9), 2000))
     df = spark.createDataFrame([(i,) for i in ids], "k bigint").repartition(7)
-    got = sorted((r["k"], r["row_index"]) for r in with_index(df, "k", buckets=5).collect())
+    got = sorted((r["k"], r["row_index"]) for r in with_index(df, "k", width=1000).collect())
     assert got == [(k, i) for i, k in enumerate(ids)]
 
 
@@ -29,9 +29,9 @@ def test_with_index_tiny_inputs(spark):
 
 def test_max_before_equals_running_maximum(spark):
     rnd = random.Random(7)
-    rows = [(i * 3 + rnd.randint(0, 2), rnd.choice([None, rnd.randint(0, 50)])) for i in range(500)]
+    rows = [(i * 30 + rnd.randint(0, 2), rnd.choice([None, rnd.randint(0, 50)])) for i in range(500)]
     df = spark.createDataFrame(rows, "k bigint, v int").repartition(4)
-    got = {r["k"]: r["m"] for r in max_before(df, "k", "v", "m", buckets=6).collect()}
+    got = {r["k"]: r["m"] for r in max_before(df, "k", "v", "m", width=7).collect()}
     best = None
     for k, v in sorted(rows):
         assert got[k] == best

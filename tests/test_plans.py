@@ -37,7 +37,7 @@ def test_parse_filters_stay_above_the_spread(spark):
     assert "split(" not in scan_side
 
 
-def test_row_index_windows_are_bucketed(spark):
+def test_row_index_windows_hold_one_id_range(spark):
     df = spark.range(0, 10000).withColumnRenamed("id", "k")
-    plan = _plan(with_index(df, "k", buckets=4))
-    assert "hashpartitioning(_range_bucket" in plan
+    plan = _plan(with_index(df, "k", width=100))
+    assert "hashpartitioning(_id_range" in plan

@@ -144,3 +144,17 @@ def test_iteration_sweep_laws(spark):
     var = current.agg(F.var_pop("rating")).first()[0]
     assert sweep[11] < sweep[1]
     assert all(0 <= v < var for v in sweep.values())
+
+
+def test_saved_model_scores_the_best_known_items(spark, tmp_path, monkeypatch):
+    base = data_dir("sf0.001")
+    spark.conf.set("spark.tablecraft.output.dir", str(tmp_path))
+    try:
+        first = {(r["user"], r["item"]): r["prediction"] for r in ratings.score_with_saved_model_job(spark, base).collect()}
+        monkeypatch.setattr(ratings, "train_als", None)  # a stored model isn't fitted again
+        again = {(r["user"], r["item"]): r["prediction"] for r in ratings.score_with_saved_model_job(spark, base).collect()}
+    finally:
+        spark.conf.unset("spark.tablecraft.output.dir")
+    users = ratings.load_current(spark, base).select("user").distinct().count()
+    assert first == again and len(first) == users * len({i for _, i in first}) == users * 10
+    assert None not in first.values()

@@ -41,6 +41,7 @@ CASES = [
     (corpus.top_words_job, corpus_sql.TOP_WORDS_SQL),
     (corpus.top_long_words_job, corpus_sql.TOP_LONG_WORDS_SQL),
     (corpus.character_counts_job, corpus_sql.CHARACTER_COUNTS_SQL),
+    (corpus.corpus_term_weights_job, corpus_sql.CORPUS_TERM_WEIGHTS_SQL),
     (corpus_stream.stream_word_counts_job, corpus_sql.WORD_COUNTS_SQL),
     (stars.ingest_star_catalogue_job, stars_sql.INGEST_STAR_CATALOGUE_SQL),
     (stars.star_catalogue_report_job, stars_sql.STAR_CATALOGUE_REPORT_SQL),

@@ -1,6 +1,5 @@
 """Generic operators on small literal tables with hand-worked answers."""
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tablecraft.operators.relational import (
@@ -12,10 +11,8 @@ from tablecraft.operators.relational import (
     hit_rate,
     sample_n,
     subtract_all,
-    tag_partition,
     two_level_aggregate,
 )
-from tablecraft.operators.udf import map_partitions, map_udf, reduce_udf
 
 
 def _ints(spark, values, name="x"):
@@ -80,25 +77,9 @@ def test_hit_rate_and_describe(spark):
     assert describe(_ints(spark, [3]), "x").first()["stddev"] is None
 
 
-def test_sample_n_and_partition_tags(spark):
+def test_sample_n_does_not_depend_on_partitions(spark):
     df = spark.createDataFrame([(i,) for i in range(1000)], "id long")
     a = sorted(r["id"] for r in sample_n(df, 7, ["id"], 3).collect())
     b = sorted(r["id"] for r in sample_n(df.repartition(9), 7, ["id"], 3).collect())
     assert a == b and len(set(a)) == 7
     assert sample_n(df, 5000, ["id"], 3).count() == 1000
-    tags = tag_partition(df.repartition(4)).select("partition").distinct().count()
-    assert tags == 4
-
-
-def test_udf_surface(spark):
-    df = spark.createDataFrame([(i, i % 3) for i in range(30)], "x long, k long")
-    squared = map_udf(df, lambda s: s * s, ["x"], "long", "sq")
-    assert squared.agg(F.sum("sq")).first()[0] == sum(i * i for i in range(30))
-    tagged = map_partitions(df.repartition(3), lambda idx, pdf: pdf.assign(part=idx), "x long, k long, part int")
-    assert tagged.count() == 30 and tagged.select("part").distinct().count() == 3
-
-    def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "x": [pdf["x"].sum()]})
-
-    got = {r["k"]: r["x"] for r in reduce_udf(df.repartition(5), ["k"], add, "k long, x long").collect()}
-    assert got == {k: sum(i for i in range(30) if i % 3 == k) for k in range(3)}

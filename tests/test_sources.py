@@ -1,19 +1,13 @@
-"""Sources: literal rows, ranges, text and gzip lines, delimited files, the table writer."""
+"""Sources: text and gzip lines, delimited files, the table writer."""
 
 import gzip
 
 from pyspark.sql import types as T
 
-from tablecraft.sources import from_values, int_range, read_delimited, read_lines
+from tablecraft.sources import read_delimited, read_lines
 from tablecraft.sources.store import overwrite_table
 
 
-def test_values_and_ranges(spark):
-    assert from_values(spark, [(1, "a"), (2, "b")], "k int, v string").count() == 2
-    r = int_range(spark, 1, 100, parts=4)
-    assert r.agg({"value": "sum"}).first()[0] == 5050 and r.rdd.getNumPartitions() == 4
-
-
 def test_text_and_gzip_round_trip(spark, tmp_path):
     # made-up lines for the test, including an empty one and non-ASCII text
     lines = ["first line", "", "  spaced  ", "ünïcode 😀", "last"]

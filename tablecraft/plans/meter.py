@@ -250,6 +250,50 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def filled_series(readings: DataFrame) -> DataFrame:
+    """Every minute of each meter and day from its first to its last reading, gaps filled in.
+
+    The latest reading of a minute counts.  A missing measure lies on the line
+    between the day's nearest measured values before and after it, and stays
+    NULL without either; ``n_filled`` counts a row's filled measures.  Windows
+    hold a meter's day, at most 1,440 minutes, and the missing minutes are added
+    after them.
+    """
+    minutes = readings.groupBy(
+        "meter_id", F.to_date("ts").alias("day"), (F.hour("ts") * 60 + F.minute("ts")).alias("at")
+    ).agg(*(F.max_by(m, "ts").alias(m) for m in MEASURES))
+    day = Window.partitionBy("meter_id", "day")
+    so_far = day.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    later = day.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    known = {m: F.when(F.col(m).isNotNull(), F.struct(F.col("at"), F.col(m).alias("value"))) for m in MEASURES}
+    around = minutes.select(
+        "*",
+        F.lead("at").over(day.orderBy("at")).alias("next_at"),
+        *(F.last(known[m], ignorenulls=True).over(so_far).alias(f"{m}_before") for m in MEASURES),
+        *(F.last(known[m], ignorenulls=True).over(later).alias(f"{m}_after") for m in MEASURES),
+    )
+    until = F.coalesce(F.col("next_at") - 1, F.col("at"))
+    series = around.withColumn("now", F.explode(F.sequence("at", until))).withColumn("has_reading", F.col("now") == F.col("at"))
+
+    def value(m: str) -> F.Column:
+        before, after = F.col(f"{m}_before"), F.col(f"{m}_after")
+        share = (F.col("now") - before["at"]) / (after["at"] - before["at"])
+        line = before["value"] + (after["value"] - before["value"]) * share
+        return F.when(F.col("has_reading") & F.col(m).isNotNull(), F.col(m)).otherwise(line)
+
+    def is_filled(m: str) -> F.Column:
+        measured = F.col("has_reading") & F.col(m).isNotNull()
+        return (~measured & F.col(f"{m}_before").isNotNull() & F.col(f"{m}_after").isNotNull()).cast("int")
+
+    return series.select(
+        "meter_id",
+        (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("now"))).alias("minute"),
+        "has_reading",
+        sum((is_filled(m) for m in MEASURES), F.lit(0)).alias("n_filled"),
+        *(value(m).alias(m) for m in MEASURES),
+    )
+
+
 def monthly_peak_sum(readings: DataFrame, zero: float = 0.0) -> DataFrame:
     """Two-level aggregate: per day greatest(zero, max power), then zero + sum per month."""
     days = readings.select("meter_id", F.to_date("ts").alias("day"), POWER).select(
@@ -389,6 +433,11 @@ def reading_gaps_job(spark, base_dir):
     return reading_gaps(load_readings(spark, base_dir))
 
 
+def filled_meter_series_job(spark, base_dir):
+    """Each meter's readings minute by minute, gaps filled in from the readings around them."""
+    return filled_series(load_readings(spark, base_dir))
+
+
 def monthly_peak_sum_job(spark, base_dir):
     """Per meter and month: the sum of daily peak active power."""
     return monthly_peak_sum(load_readings(spark, base_dir), 0.0)

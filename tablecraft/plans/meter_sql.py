@@ -143,3 +143,28 @@ METER_VOLTAGE_PROFILE_SQL = f"""{_WITH}
 SELECT meter_id, CAST(hour(ts) AS INTEGER) AS hour, count(*)::BIGINT AS n, avg(voltage) AS mean_voltage,
        min(voltage) AS min_voltage, max(voltage) AS max_voltage
 FROM readings WHERE voltage IS NOT NULL GROUP BY ALL"""
+
+
+FILLED_METER_SERIES_SQL = f"""{_WITH}, m AS (
+  SELECT *, date_trunc('minute', ts) AS minute FROM readings
+  QUALIFY row_number() OVER (PARTITION BY meter_id, date_trunc('minute', ts) ORDER BY ts DESC) = 1
+), d AS (
+  SELECT meter_id, CAST(minute AS DATE) AS day, unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute
+  FROM m GROUP BY meter_id, CAST(minute AS DATE)
+), s AS (
+  SELECT d.*, m.ts IS NOT NULL AS has_reading, {", ".join(_MEASURES)} FROM d LEFT JOIN m USING (meter_id, minute)
+), b AS (
+  SELECT *, {", ".join(
+      f"last_value(CASE WHEN {m} IS NOT NULL THEN minute END IGNORE NULLS) OVER before AS {m}_t0, "
+      f"last_value({m} IGNORE NULLS) OVER before AS {m}_v0, "
+      f"first_value(CASE WHEN {m} IS NOT NULL THEN minute END IGNORE NULLS) OVER after AS {m}_t1, "
+      f"first_value({m} IGNORE NULLS) OVER after AS {m}_v1" for m in _MEASURES)}
+  FROM s WINDOW before AS (PARTITION BY meter_id, day ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                after AS (PARTITION BY meter_id, day ORDER BY minute ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT meter_id, minute, has_reading,
+       ({" + ".join(f"({m} IS NULL AND {m}_v0 + {m}_v1 IS NOT NULL)::INTEGER" for m in _MEASURES)}) AS n_filled,
+       {", ".join(
+           f"coalesce({m}, {m}_v0 + ({m}_v1 - {m}_v0) * epoch({m}_t0 - minute) / epoch({m}_t0 - {m}_t1)) AS {m}"
+           for m in _MEASURES)}
+FROM b"""

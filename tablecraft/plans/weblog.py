@@ -297,6 +297,47 @@ def host_request_gaps(log: DataFrame) -> DataFrame:
     )
 
 
+def visitor_sessions(log: DataFrame, timeout_minutes: int = 30) -> DataFrame:
+    """Visits of each host: runs of requests without a pause of more than ``timeout_minutes``.
+
+    Requests within the same ``timeout_minutes`` of the clock can't be further
+    apart than that, so each host's requests are first summed up per such slot,
+    partially in each task; only these slots are put in order to find the pauses
+    between them.  Requests without a timestamp belong to no visit.
+    """
+    micros = timeout_minutes * 60_000_000
+    order = F.struct("ts", "line_id")
+    slots = (
+        log.where(F.col("ts").isNotNull())
+        .groupBy("host", F.floor(epoch_micros(F.col("ts")) / F.lit(micros)).alias("slot"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.substring("status", 1, 1).isin("4", "5")).alias("errors"),
+            F.sum("bytes").alias("bytes"),
+            F.min_by("request", order).alias("entry"),
+            F.max_by("request", order).alias("exit"),
+        )
+    )
+    by_time = Window.partitionBy("host").orderBy("slot")
+    pause = epoch_micros(F.col("first_ts")) - epoch_micros(F.lag("last_ts").over(by_time))
+    begins = slots.withColumn("begins", F.when(pause <= micros, 0).otherwise(1))
+    return (
+        begins.withColumn("session_no", F.sum("begins").over(by_time))
+        .groupBy("host", "session_no")
+        .agg(
+            F.min("first_ts").alias("start_ts"),
+            F.max("last_ts").alias("end_ts"),
+            F.sum("requests").alias("requests"),
+            F.sum("errors").alias("errors"),
+            F.sum("bytes").alias("total_bytes"),
+            F.min_by("entry", "slot").alias("entry_request"),
+            F.max_by("exit", "slot").alias("exit_request"),
+        )
+    )
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Raw line texts occurring at least twice, with count and first line_id."""
     return (
@@ -495,6 +536,11 @@ def host_request_gaps_job(spark, base_dir):
     return host_request_gaps(load_requests(spark, base_dir))
 
 
+def visitor_sessions_job(spark, base_dir):
+    """Visits of each host, separated by more than half an hour without a request."""
+    return visitor_sessions(load_requests(spark, base_dir))
+
+
 def late_log_lines_job(spark, base_dir):
     """Requests logged after newer ones, with how late they arrived."""
     return late_requests(load_requests(spark, base_dir))

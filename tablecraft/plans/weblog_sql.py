@@ -135,3 +135,13 @@ HOST_REQUEST_GAPS_SQL = f"""{_WITH}, t AS (
   FROM g GROUP BY host
 ), c AS (SELECT host, count(*)::BIGINT AS requests FROM log WHERE ts IS NOT NULL GROUP BY host)
 SELECT c.host, requests, gap::BIGINT AS longest_gap_seconds, gap_start, gap_end FROM c LEFT JOIN best USING (host)"""
+
+
+VISITOR_SESSIONS_SQL = f"""{_WITH}, t AS (
+  SELECT *, CASE WHEN ts <= lag(ts) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM log WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY ts, line_id)
+), s AS (SELECT *, sum(begins) OVER (PARTITION BY host ORDER BY ts, line_id) AS session_no FROM t)
+SELECT host, session_no::BIGINT AS session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*)::BIGINT AS requests,
+       (count(*) FILTER (status LIKE '4%' OR status LIKE '5%'))::BIGINT AS errors, sum(bytes)::BIGINT AS total_bytes,
+       first(request ORDER BY ts, line_id) AS entry_request, last(request ORDER BY ts, line_id) AS exit_request
+FROM s GROUP BY host, session_no"""

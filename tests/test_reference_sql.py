@@ -85,6 +85,8 @@ CASES = [
     (ratings.user_rating_history_job, ratings_sql.USER_RATING_HISTORY_SQL),
     (quality.quarantine_summary_job, quality_sql.QUARANTINE_SUMMARY_SQL),
     (weblog.host_request_gaps_job, weblog_sql.HOST_REQUEST_GAPS_SQL),
+    (weblog.visitor_sessions_job, weblog_sql.VISITOR_SESSIONS_SQL),
+    (meter.filled_meter_series_job, meter_sql.FILLED_METER_SERIES_SQL),
     (meter.meter_voltage_profile_job, meter_sql.METER_VOLTAGE_PROFILE_SQL),
     (ratings.rating_count_distribution_job, ratings_sql.RATING_COUNT_DISTRIBUTION_SQL),
 ]

@@ -24,14 +24,16 @@ def subtract_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.join(right, cond, "left_anti")
 
 
-def concat_by_key(df: DataFrame, keys: Sequence[str], col: str, order: Sequence[str], out: str = "text") -> DataFrame:
-    """Per key, the values of ``col`` joined with no separator in ``order`` (NULLs first)."""
+def concat_by_key(
+    df: DataFrame, keys: Sequence[str], col: str, order: Sequence[str], out: str = "text", also: Sequence[Column] = ()
+) -> DataFrame:
+    """Per key, the values of ``col`` joined with no separator in ``order`` (NULLs first), and the aggregates ``also``."""
     parts = []
     for i, o in enumerate(order):
         parts += [F.col(o).isNotNull().alias(f"_has{i}"), F.col(o).alias(f"_o{i}")]
     keyed = F.struct(*parts, F.col(col).alias("_v"))
     return df.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(keyed)), lambda s: s["_v"]), "").alias(out)
+        F.array_join(F.transform(F.array_sort(F.collect_list(keyed)), lambda s: s["_v"]), "").alias(out), *also
     )
 
 

@@ -301,25 +301,21 @@ def _farthest_in_hull(batches):
     yield pd.DataFrame({"id_a": [best[0]], "id_b": [best[1]], "distance": [float(top)]})
 
 
-# Partial hulls merged per task at each level of the reduction tree.
-_HULL_FAN_IN = 64
+# Tasks that merge the partial hulls before the last one.
+_HULL_MERGERS = 64
 
 
 def farthest_pair(points: DataFrame, id_col: str = "id", x: str = "x", y: str = "y") -> DataFrame:
     """The pair of points farthest apart: ``id_a <= id_b`` (text order), distance.
 
     Ties go to the smallest ``(id_a, id_b)``; a single point pairs with itself at 0.
-    Every task first keeps only the hull of its own points.  Hulls are then
-    merged in a tree, ``_HULL_FAN_IN`` tasks' candidates per task and level,
-    so no task receives more than a bounded number of partial hulls; the last
-    level takes the global hull and compares its vertices.
+    Every task first keeps only the hull of its own points.  These hulls are
+    merged by ``_HULL_MERGERS`` tasks, batch by batch, and the last task takes
+    what remains of them and compares the vertices of the global hull.
     """
     pts = points.select(
         F.col(id_col).cast("string").alias("id"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
     candidates = pts.mapInPandas(_partial_hulls, _HULL_SCHEMA)
-    parts = max(1, pts.rdd.getNumPartitions())
-    while parts > _HULL_FAN_IN:
-        parts = -(-parts // _HULL_FAN_IN)
-        candidates = candidates.repartition(parts).mapInPandas(_partial_hulls, _HULL_SCHEMA)
+    candidates = candidates.repartition(_HULL_MERGERS).mapInPandas(_partial_hulls, _HULL_SCHEMA)
     return candidates.repartition(1).mapInPandas(_farthest_in_hull, _PAIR_SCHEMA)

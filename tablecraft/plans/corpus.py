@@ -79,9 +79,12 @@ def term_weights(lines: DataFrame) -> DataFrame:
 
 
 def character_counts(lines: DataFrame) -> DataFrame:
-    """Occurrences of every code point inside tokens (spaces never occur)."""
-    chars = words(lines).select(F.explode(characters(F.col("word"))).alias("ch"))
-    return chars.groupBy("ch").agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of every code point inside tokens (spaces never occur).
+
+    Words are counted first, so a word's characters are taken apart only once.
+    """
+    chars = word_counts(lines).select(F.explode(characters(F.col("word"))).alias("ch"), "n")
+    return chars.groupBy("ch").agg(F.sum("n").alias("n"))
 
 
 def corpus_word_report(lines: DataFrame, k: int = 10, min_len: int = 6) -> DataFrame:

@@ -13,8 +13,12 @@ by each user's and item's rating count.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS, ALSModel
+import re
+
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,12 +96,28 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("user"), F.lit(buckets)).cast("int")
 
 
+def _newest_versions(stored: DataFrame) -> dict[int, int]:
+    """The newest version of each bucket, from the names of the table's folders."""
+    found: dict[int, int] = {}
+    for file in stored.inputFiles():
+        bucket, version = map(int, re.search(r"/bucket=(\d+)/version=(\d+)/", file).groups())
+        found[bucket] = max(version, found.get(bucket, 0))
+    return found
+
+
+def _at_versions(stored: DataFrame, versions: dict[int, int]) -> DataFrame:
+    """The rows of the given version of each bucket; no other folder is read."""
+    chosen = F.lit(False)
+    for version in sorted(set(versions.values())):
+        buckets = [b for b, v in versions.items() if v == version]
+        chosen = chosen | ((F.col("version") == version) & F.col("bucket").isin(buckets))
+    return stored.where(chosen).select(*MERGE_COLUMNS)
+
+
 def read_ratings_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a ratings table kept by :func:`upsert_ratings_into`."""
     stored = spark.read.parquet(path)
-    newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
-    # one row per bucket, a count fixed when the table was created
-    return stored.join(F.broadcast(newest), ["bucket", "version"]).select(*MERGE_COLUMNS)
+    return _at_versions(stored, _newest_versions(stored))
 
 
 def upsert_ratings_into(spark: SparkSession, path: str, batch: DataFrame, buckets: int = 64) -> DataFrame:
@@ -105,28 +125,25 @@ def upsert_ratings_into(spark: SparkSession, path: str, batch: DataFrame, bucket
 
     The table is split into ``buckets`` by a hash of the user and every bucket
     keeps numbered versions (``bucket=B/version=N``).  A merge reads the newest
-    version of only the buckets the batch touches and appends their next
-    version; other buckets are not rewritten.  Readers take each bucket's
-    newest version, so applying the same batch twice gives the same content.
+    version of only the buckets the batch touches and adds a newer one; other
+    buckets are not rewritten.  Readers take each bucket's newest version, so
+    applying the same batch twice gives the same content.
     """
-    incoming = batch.select(*MERGE_COLUMNS).withColumn("bucket", _bucket(buckets))
+    merged, version = current_ratings(batch), 1
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        stored = None
-    if stored is None:
-        merged = current_ratings(incoming.drop("bucket")).withColumn("version", F.lit(1))
     else:
-        newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))
-        touched = incoming.select("bucket").distinct()
-        current = stored.join(F.broadcast(newest), ["bucket", "version"]).join(touched, "bucket", "left_semi")
-        merged = current_ratings(current.select(*MERGE_COLUMNS).unionByName(incoming.drop("bucket")))
-        merged = merged.withColumn("bucket", _bucket(buckets)).join(F.broadcast(newest), "bucket", "left").select(
-            *MERGE_COLUMNS, (F.coalesce(F.col("version"), F.lit(0)) + 1).alias("version")
-        )
-    merged.withColumn("bucket", _bucket(buckets)).write.mode("append").partitionBy("bucket", "version").parquet(path)
+        newest = _newest_versions(stored)
+        touched = {r["bucket"] for r in batch.select(_bucket(buckets).alias("bucket")).distinct().collect()}
+        merged = merge_ratings(_at_versions(stored, {b: v for b, v in newest.items() if b in touched}), batch)
+        version = max(newest.values()) + 1
+    placed = merged.select(*MERGE_COLUMNS, _bucket(buckets).alias("bucket"), F.lit(version).alias("version"))
+    # a few files per bucket, however many tasks merged it
+    placed = placed.repartition("bucket", F.pmod(F.xxhash64("item"), F.lit(4)))
+    placed.write.mode("append").partitionBy("bucket", "version").parquet(path)
     return read_ratings_table(spark, path)
 
 
@@ -210,12 +227,19 @@ def rating_text(rating: F.Column) -> F.Column:
     )
 
 
-def rating_strings_by_user(ratings: DataFrame) -> DataFrame:
-    """Each user's ratings joined as text with no separator, by ts (NULL first) then line_id."""
-    texts = ratings.withColumn("_t", rating_text(F.col("rating")))
-    joined = concat_by_key(texts, ["user"], "_t", ["ts", "line_id"], out="history")
-    counts = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(joined, "user").select("user", "n", "history")
+def rating_strings_by_user(ratings: DataFrame, piece_seconds: int = 30 * 86_400) -> DataFrame:
+    """Each user's ratings joined as text with no separator, by ts (NULL first) then line_id.
+
+    Texts are built per ``piece_seconds`` of time and then joined, so a user with
+    very many ratings is spread over tasks and only short texts come together.
+    """
+    texts = ratings.select(
+        "user", "ts", "line_id", rating_text(F.col("rating")).alias("_t"), F.floor(F.col("ts") / piece_seconds).alias("_piece")
+    )
+    count = F.count(F.lit(1)).alias("n")
+    pieces = concat_by_key(texts, ["user", "_piece"], "_t", ["ts", "line_id"], also=[count])
+    joined = concat_by_key(pieces, ["user"], "text", ["_piece"], out="history", also=[F.sum("n").alias("n")])
+    return joined.select("user", "n", "history")
 
 
 def user_rating_history(current: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
@@ -231,6 +255,10 @@ def user_rating_history(current: DataFrame, titles: DataFrame, k: int = 10) -> D
 # ---------------------------------------------------------------------------
 
 
+def _user_blocks(spark: SparkSession) -> int:
+    return max(10, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def train_als(
     current: DataFrame,
     rank: int = 20,
@@ -246,7 +274,6 @@ def train_als(
     """
     spark = current.sparkSession
     checkpoint_dir(spark)
-    user_blocks = max(10, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -258,7 +285,7 @@ def train_als(
         implicitPrefs=False,
         nonnegative=False,
         seed=seed,
-        numUserBlocks=user_blocks,
+        numUserBlocks=_user_blocks(spark),
         numItemBlocks=item_blocks,
         checkpointInterval=10,
     )
@@ -317,49 +344,55 @@ def recommend(model: ALSModel, k: int = 10) -> DataFrame:
     return _explode_ranked(model.recommendForAllUsers(k))
 
 
-def _fetch_groups(classes: list[int], k: int) -> list[tuple[int, list[int]]]:
-    """Group history classes (power-of-four caps) that can share one over-fetch size.
+#: Scores that a task holds at once, a few users times a block of items.
+SCORES_AT_ONCE = 4_000_000
 
-    Starting from the largest class, a smaller class joins the current group
-    while the group's fetch is at most twice what the smaller class needs, so
-    no user fetches more than twice its need and small classes, where ``k``
-    dominates, share one scoring job.
-    """
-    groups: list[tuple[int, list[int]]] = []
-    for c in sorted(classes, reverse=True):
-        need = k + 4**c
-        if groups and groups[-1][0] <= 2 * need:
-            groups[-1][1].append(c)
-        else:
-            groups.append((need, [c]))
-    return groups
 
+def _best_unseen(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each user's ``k`` best-scored items of a block but for those in ``rated``; items that tie with the last stay."""
+    items = items.sort_values("item")
+    ids, factors = items["item"].to_numpy(), np.array(items["features"].tolist(), dtype=np.float32)
+    step = max(1, SCORES_AT_ONCE // max(1, len(ids)))
+    found = [pd.DataFrame({"user": [], "item": [], "score": []})]
+    for start in range(0, len(users) if len(ids) else 0, step):
+        part = users.iloc[start : start + step]
+        scores = np.array(part["features"].tolist(), dtype=np.float32) @ factors.T
+        rated = np.concatenate(part["rated"].to_list())
+        row, column = np.repeat(np.arange(len(part)), part["rated"].map(len)), np.searchsorted(ids, rated)
+        known = np.append(ids, -1)[column] == rated
+        scores[row[known], column[known]] = -np.inf
+        least = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
+        row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+        found.append(pd.DataFrame({"user": part["user"].to_numpy()[row], "item": ids[column], "score": scores[row, column]}))
+    return pd.concat(found[1:] or found)
 
-def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10) -> DataFrame:
+
+def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10, item_blocks: int = 10) -> DataFrame:
     """Every user's ``k`` best-scored items among those the user has not rated.
 
-    Fetching ``k`` plus the user's history size is exact.  Users are grouped by
-    history size in powers of four, and each group fetches ``k`` plus its
-    largest possible history, so one heavy user does not make every request
-    fetch its long list, and the number of scoring jobs stays logarithmic.
+    Users and items are dealt over blocks, and a task scores one block of users
+    against one of items.  Rated items are masked before the best are chosen, so
+    a user with a long history costs no more than others; of such a user, a task
+    sees only the rated items of its block.
     """
-    history = current.groupBy("user").agg(F.count(F.lit(1)).alias("h"))
-    size_class = F.ceil(F.log(4.0, F.col("h") + 1)).cast("int")
-    history = history.withColumn("c", size_class)
-    # at most 16 classes, one small row each
-    classes = sorted(r["c"] for r in history.select("c").distinct().collect())
-    parts = []
-    for fetch, members in _fetch_groups(classes, k):
-        users = history.where(F.col("c").isin(*members)).select("user")
-        parts.append(model.recommendForUserSubset(users, fetch))
-    if not parts:
-        return recommend(model, k).limit(0)
-    fetched = parts[0]
-    for p in parts[1:]:
-        fetched = fetched.unionByName(p)
-    rows = _explode_ranked(fetched).drop("rank")
-    unseen = rows.join(current.select("user", "item"), ["user", "item"], "left_anti")
-    ranked = top_k_per_key(unseen, ["user"], [F.col("score").desc(), F.col("item").asc()], k)
+    user_blocks = _user_blocks(current.sparkSession)
+    item_block = F.pmod(F.xxhash64("item"), F.lit(item_blocks)).alias("item_block")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    rated = current.groupBy("user", item_block).agg(F.collect_list("item").alias("rated"))
+    users = (
+        model.userFactors.select(F.col("id").alias("user"), "features", every(item_blocks).alias("item_block"))
+        .join(rated, ["user", "item_block"], "left")
+        .withColumn("rated", F.coalesce("rated", F.array().cast("array<int>")))
+        .withColumn("user_block", F.pmod(F.xxhash64("user"), F.lit(user_blocks)))
+    )
+    items = model.itemFactors.withColumnRenamed("id", "item").select(
+        "item", "features", item_block, every(user_blocks).alias("user_block")
+    )
+    blocks = ["user_block", "item_block"]
+    best = users.groupBy(*blocks).cogroup(items.groupBy(*blocks)).applyInPandas(
+        lambda u, i: _best_unseen(u, i, k), "user int, item int, score float"
+    )
+    ranked = top_k_per_key(best, ["user"], [F.col("score").desc(), F.col("item").asc()], k)
     return ranked.select("user", "rank", "item", "score")
 
 

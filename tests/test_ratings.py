@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import data_dir
 from tablecraft.plans import ratings
+from tablecraft.session import source_table_path
 from tablecraft.sources.tables import read_raw
 
 
@@ -59,7 +60,8 @@ def test_batched_upserts_equal_one_merge(spark, tmp_path):
     assert got == whole
     versions = spark.read.parquet(path).select("bucket", "version").distinct().count()
     one_user = parsed.where(F.col("user") == parsed.agg(F.min("user")).first()[0])
-    ratings.upsert_ratings_into(spark, path, one_user)
+    out = ratings.upsert_ratings_into(spark, path, one_user)
+    assert len(out.inputFiles()) <= 64 * 4 and sorted(tuple(r) for r in out.select(*ratings.CURRENT_COLUMNS).collect()) == whole
     assert spark.read.parquet(path).select("bucket", "version").distinct().count() == versions + 1
 
 
@@ -128,6 +130,31 @@ def test_top_items_are_sorted_and_distinct(fitted):
         assert all(a[1] >= b[1] for a, b in zip(recs, recs[1:]))
 
 
+@pytest.mark.parametrize("job", [ratings.movie_recommendation_report_job, ratings.titled_recommendations_job])
+def test_every_user_gets_titled_items_in_order(spark, job):
+    base = data_dir("sf0.001")
+    by_user = {}
+    titles = {r["item"]: r["title"] for r in ratings.load_titles(spark, base).collect()}
+    for r in job(spark, base).orderBy("user", "rank").collect():
+        by_user.setdefault(r["user"], []).append(r)
+        assert r["title"] == titles.get(r["item"])
+    current = ratings.load_current(spark, base)
+    items = {r["item"] for r in current.select("item").distinct().collect()}
+    assert set(by_user) == {r["user"] for r in current.select("user").distinct().collect()}
+    for recs in by_user.values():
+        assert [r["rank"] for r in recs] == list(range(1, min(10, len(items)) + 1))
+        assert len({r["item"] for r in recs} & items) == len(recs)
+        assert all(a["score"] >= b["score"] for a, b in zip(recs, recs[1:]))
+
+
+def test_rejected_lines_are_stored(spark):
+    base = data_dir("odd")
+    ratings.ingest_ratings_job(spark, base)
+    stored = spark.read.parquet(source_table_path(spark, base, "quarantine", "rating_lines")).collect()
+    rejects = ratings.rating_rejects(read_raw(spark, base, "rating_lines")).collect()
+    assert rejects and sorted(map(tuple, stored)) == sorted(map(tuple, rejects))
+
+
 def test_newcomer_gets_unseen_items(spark):
     current = ratings.load_current(spark, data_dir("sf0.001"))
     out = ratings.recommend_for_new_user(current, 10, rank=4, iterations=3).collect()

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, exact_search, mixing, near_dedup, quality_classifier, quality_rules, secret_scan, sharding, substring_dedup, warc
+from tablecraft.llm import bpe, byte_tokens, exact_search, mixing, near_dedup, quality_classifier, quality_rules, secret_scan, sharding, substring_dedup, warc
 from tablecraft.session import checkpoint_dir
 
 
@@ -45,6 +45,12 @@ def tokenize_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return bpe.token_digests(_table(spark, base_dir, "documents"), vocabulary_path())
 
 
+def tokenize_by_ranks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode and decode every document with the rank file in TOKENIZER_DIR; token counts and checksums."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_tokens.token_digests(_table(spark, base_dir, "documents"), ranks)
+
+
 def mix_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     plan = mixing.plan_mix(_table(spark, base_dir, "documents"))

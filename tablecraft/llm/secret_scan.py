@@ -30,10 +30,10 @@ STRONG = {
 }
 
 #: Weak candidates.  ``key``: runs of exactly 40 characters with a digit, a capital and a small letter.
-#: ``endpoint``: the address of a service.
+#: The name before a key may end in ``=``.  ``endpoint``: the address of a service, to its end.
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, "(?=.*[A-Z])(?=.*[a-z]).*[0-9]"),
-    "endpoint": (r"(?:https?|s3|postgres|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D\"'<>]{4,200}", 0, ""),
+    "key": (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, "(?=.*[A-Z])(?=.*[a-z]).*[0-9]"),
+    "endpoint": (r"(?:https?|s3|postgres|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D\"'<>]{4,}", 0, ""),
 }
 
 KINDS = [*STRONG, *WEAK]
@@ -65,15 +65,15 @@ def _matches(text: Column, kind: str, pattern: str, group: int, condition: str)
 def _linked(spans: DataFrame, reach: int) -> DataFrame:
     """The weak spans with a complementary part at most ``reach`` characters away."""
     kind = {k: i for i, k in enumerate(KINDS)}
-    weak = spans.where(F.col("kind") >= len(STRONG)).withColumn("cell", F.floor(F.col("start") / reach)).alias("w")
-    # a part that near starts in the same or the next cell of the text, or ends in the same or the one before
-    cells = F.sequence(F.floor(F.col("start") / reach) - 2, F.floor(F.col("end") / reach) + 1)
-    parts = spans.where(F.col("kind") < len(STRONG)).withColumn("cell", F.explode(cells)).alias("p")
+    first, last = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
+    weak = spans.where(F.col("kind") >= len(STRONG)).withColumn("cell", F.explode(F.sequence(first, last))).alias("w")
+    # a part that near lies in a cell of the span, or in the one before or after
+    parts = spans.where(F.col("kind") < len(STRONG)).withColumn("cell", F.explode(F.sequence(first - 1, last + 1))).alias("p")
     same = F.col("w.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("w.text_hash") == F.col("p.text_hash"))
     close = (F.col("p.start") - F.col("w.end") <= reach) & (F.col("w.start") - F.col("p.end") <= reach)
     complementary = (F.col("w.kind") == kind["endpoint"]) | (F.col("p.kind") == kind["access"])
     on = same & (F.col("w.cell") == F.col("p.cell")) & close & complementary
-    return weak.join(parts, on, "left_semi").drop("cell")
+    return weak.join(parts, on, "left_semi").drop("cell").distinct()
 
 
 def scan(docs: DataFrame, reach: int = 200) -> DataFrame:
@@ -144,7 +144,8 @@ def redact(docs: DataFrame, reach: int = 200, mask: str = "[secret]") -> DataFra
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")
     )
     found = found.where(F.size("_spans") > 0).dropDuplicates(["_id", "_hash"])
-    text = docs["text"]
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))  # so that no column name can clash
+    text = F.col("row.text")
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
     masked = F.aggregate(
         "_spans",
@@ -157,10 +158,10 @@ def redact(docs: DataFrame, reach: int = 200, mask: str = "[secret]") -> DataFra
         ),
         lambda acc: F.concat(acc["done"], text.substr(acc["at"] + 1, F.length(text))),
     )
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    clean = docs.join(found, same, "left").withColumn("_clean", F.when(F.col("_spans").isNull(), text).otherwise(masked))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    clean = rows.join(found, same, "left").withColumn("_clean", F.when(F.col("_spans").isNull(), text).otherwise(masked))
     new = {"text": F.col("_clean")}
     if "n_chars" in docs.columns:
         changed = F.length("_clean").cast(docs.schema["n_chars"].dataType)
-        new["n_chars"] = F.when(F.col("_spans").isNull(), docs["n_chars"]).otherwise(changed)
-    return clean.select(*(new[c].alias(c) if c in new else docs[c] for c in docs.columns))
+        new["n_chars"] = F.when(F.col("_spans").isNull(), F.col("row.n_chars")).otherwise(changed)
+    return clean.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -22,6 +22,20 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         assert (got[i]["record_type"], got[i]["refers_to"]) == (("revisit", 1) if i == 2 else ("response", None))
 
 
+def test_record_marks_at_the_end_and_repeated_pages(spark, tmp_path):
+    mark = "WARC/1.1"
+    pages = [(1, mark, "x" * 40 + mark), (2, "http://a/" + mark, mark), (3, "u", ("y" * 92 + mark) * 3), (4, "u", "one" * 50), (4, "u", "two" * 70), (5, "u", "two" * 70)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc.write_archives(table, str(tmp_path / "out"), piece_chars=100)
+    rows = warc.read_archives(spark, str(tmp_path / "out")).collect()
+    got = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in rows}
+    digest = lambda text: (len(text), hashlib.sha256(text.encode()).hexdigest())
+    assert len(rows) == 5 and got[4] in (digest("one" * 50), digest("two" * 70))
+    assert {i: got[i] for i in (1, 2, 3, 5)} == {i: digest(t) for i, _, t in pages if i != 4}
+    warc.write_archives(table.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_search_equals_brute_force(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(300, 40)) * random.uniform(0.1, 3, size=(300, 1))

@@ -23,6 +23,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
@@ -40,8 +41,6 @@ SKETCH_BITS = 512
 ROWS_PER_BAND = 5
 #: Chance that a pair exactly at the threshold shares no band.
 MISS = 1e-5
-#: Sketches estimate a similarity with a standard error of about 0.025; pairs further below the threshold are dropped.
-DOUBT = 0.10
 #: Members of a bucket and of a family that one task takes at most.
 BUCKET, FAMILY = 2_000, 4_000
 
@@ -76,6 +75,26 @@ def band_count(threshold: float) -> int:
     return min(SAMPLES // ROWS_PER_BAND, math.ceil(math.log(MISS) / math.log(1 - threshold**ROWS_PER_BAND)))
 
 
+@cache
+def most_bits(threshold: float) -> int:
+    """Bits in which the sketches of a pair at ``threshold`` differ at most, but for a chance of ``MISS``.
+
+    Each sample differs with a chance of 1 - threshold and then flips two bits.
+    The distribution of the number of odd bits is followed from flip to flip.
+    """
+    differing = 1 - threshold
+    odd = np.zeros(SKETCH_BITS + 1)
+    odd[0] = 1.0
+    up = 1 - np.arange(SKETCH_BITS + 1) / SKETCH_BITS
+    total = np.zeros(SKETCH_BITS + 1)
+    for n in range(SAMPLES + 1):
+        total += math.comb(SAMPLES, n) * differing**n * threshold ** (SAMPLES - n) * odd
+        for _ in range(2):
+            more, fewer = odd * up, odd * (1 - up)
+            odd = np.append(0.0, more[:-1]) + np.append(fewer[1:], 0.0)
+    return int(np.flatnonzero(np.cumsum(total[::-1])[::-1] > MISS)[-1])
+
+
 def signatures(docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """Per row: doc_id, n_shingles, set_id (a digest of the set), bands and sketch; null for an empty set."""
     count = band_count(threshold)
@@ -99,13 +118,6 @@ def signatures(docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
     return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
 
 
-def _similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Estimated similarity of one sketch to others, from the bits in which they differ."""
-    differ = np.bitwise_count(one ^ others).sum(axis=1).astype(np.float64)
-    odd = np.minimum(differ / SKETCH_BITS, 0.499)
-    return 1 + SKETCH_BITS / 2 * np.log1p(-2 * odd) / (2 * SAMPLES)
-
-
 def _tree(n: int, reached: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list[tuple[int, int]], list[int]]:
     """Links that hold together what ``reached(i, others)`` connects, and the first member of each group."""
     left, links, leaders = np.arange(n), [], []
@@ -123,7 +135,8 @@ def _tree(n: int, reached: Callable[[int, np.ndarray], np.ndarray]) -> tuple[lis
 
 def _sketch_tree(table: pa.Table, threshold: float) -> tuple[list[tuple[int, int]], list[int]]:
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(table.num_rows, -1)
-    return _tree(len(sketches), lambda i, left: _similarity(sketches[i], sketches[left]) >= threshold - DOUBT)
+    most = most_bits(threshold)
+    return _tree(len(sketches), lambda i, left: np.bitwise_count(sketches[i] ^ sketches[left]).sum(axis=1) <= most)
 
 
 def _set_tree(table: pa.Table, percent: int) -> tuple[list[tuple[int, int]], list[int]]:
@@ -294,5 +307,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id."""
-    dropped = near_duplicates(docs, shingle, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    dropped = near_duplicates(docs, shingle, percent).where(~F.col("kept")).select(F.struct("doc_id").alias("dropped"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))  # so that no column name can clash
+    return rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("dropped.doc_id")), "left_anti").select("row.*")

@@ -44,13 +44,18 @@ def record_plan(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
 
 
 def _pieces(payload: str, size: int) -> Iterator[str]:
-    """Cut a payload so that no piece is longer than ``size`` or holds the line that begins a record."""
+    """Cut a payload so that no piece is longer than ``size`` or holds the line that begins a record.
+
+    A piece doesn't end in that line's words either, as a line end follows it in the archive.
+    """
     start = 0
     while True:
         end = min(start + size, len(payload))
         mark = payload.find(VERSION, start, end + len(VERSION))
         if mark >= 0:
             end = min(end, mark + 2)
+        if payload.endswith(VERSION.strip(), start, end):
+            end -= 1
         yield payload[start:end]
         if end >= len(payload):
             return
@@ -67,6 +72,8 @@ def _record(kind: str, name: str, block: str, *fields: str) -> str:
 def page_records(page_id: int, url: str | None, html: str | None, digest: str, refers_to: int | None, size: int) -> Iterator[str]:
     """The records of one page, without the two empty lines that end each."""
     target = "".join((url or "").split()) or f"urn:page:{page_id}"
+    if target.endswith(VERSION.strip()):  # with the line end after it, it would begin a record
+        target = target[:-1] + f"%{ord(target[-1]):02X}"
     fields = [f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response"]
     if refers_to is not None:
         yield _record("revisit", str(page_id), _HTTP, *fields, f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}>")
@@ -94,7 +101,8 @@ def write_archives(pages: DataFrame, path: str, piece_chars: int = 32_768, least
     """
     plan = record_plan(pages, least_bytes)
     once = F.row_number().over(Window.partitionBy("page_id").orderBy("digest"))
-    rows = pages.select("page_id", "url", "html").join(plan, "page_id").withColumn("_nr", once).where("_nr = 1").drop("_nr")
+    payloads = pages.select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
+    rows = payloads.join(plan, ["page_id", "digest"]).select("page_id", "url", "html", "digest", "refers_to").withColumn("_nr", once).where("_nr = 1").drop("_nr")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "url", "html", "digest", "refers_to"]

@@ -58,8 +58,9 @@ def mix_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def judge_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measure every document and keep those that pass the word and compression rules."""
-    return quality_rules.judge(_table(spark, base_dir, "documents"))
+    """Measure every document and keep those that pass the word rules and compress like texts labelled good."""
+    docs = _table(spark, base_dir, "documents")
+    return quality_rules.judge(docs, quality_rules.fit_bands(docs, _table(spark, base_dir, "labels")))
 
 
 def group_near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

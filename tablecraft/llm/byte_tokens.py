@@ -156,7 +156,7 @@ def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
             for text in texts:
                 count, listed, plain = 0, sha256(), sha256()
                 for _, piece in _pieces(text or ""):
-                    ids = tokenizer.encode(piece, add_special_tokens=False).ids
+                    ids = tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids  # without offsets
                     listed.update((" " * (count > 0 and len(ids) > 0) + " ".join([names[i] for i in ids])).encode())
                     plain.update(b"".join([table[i] for i in ids]))
                     count += len(ids)

@@ -40,16 +40,21 @@ def test_joins_of_repeated_keys(spark):
     assert left.join(right, "k", "right").count() == 8
 
 
-def test_concat_and_collect_by_key(spark):
-    words = ["red", "green", "blue", "tan", "crimson", "black"]
-    df = spark.createDataFrame([(len(w), w, i) for i, w in enumerate(words)], "k int, w string, pos int")
-    got = {r["k"]: r["text"] for r in concat_by_key(df, ["k"], "w", ["pos"]).collect()}
-    assert got == {3: "redtan", 4: "blue", 5: "greenblack", 7: "crimson"}
-    df2 = spark.createDataFrame([(w, len(w)) for w in words + ["blue"]], "w string, n int")
-    got = {r["w"]: r["values"] for r in collect_by_key(df2, ["w"], "n").collect()}
-    assert len(got) == 6 and got["blue"] == [4, 4]
-    nulls = spark.createDataFrame([(1, "b", 2), (1, "a", None), (1, "c", 1)], "k int, w string, o int")
-    assert concat_by_key(nulls, ["k"], "w", ["o"]).first()["text"] == "acb"
+def test_values_are_joined_in_order_per_key(spark):
+    # each device reports its state changes out of order, one without a time and one without a state
+    rows = [("pump", 40, "off;"), ("fan", 12, "slow;"), ("pump", 10, "on;"), ("pump", None, "boot;"), ("fan", 11, None), ("lamp", 5, "dim;"),
+            ("pump", 25, "on;"), ("fan", 30, "fast;")]
+    states = spark.createDataFrame(rows, "device string, at int, state string")
+    joined = concat_by_key(states, ["device"], "state", ["at"]).collect()
+    assert {r["device"]: r["text"] for r in joined} == {"pump": "boot;on;on;off;", "fan": "slow;fast;", "lamp": "dim;"}
+
+
+def test_values_are_collected_per_key(spark):
+    readings = spark.createDataFrame([("north", 9), ("south", 4), ("north", 2), ("north", 9)], "site string, level int")
+    kept = collect_by_key(readings, ["site"], "level").collect()
+    assert {r["site"]: r["values"] for r in kept} == {"north": [2, 9, 9], "south": [4]}
+    distinct = collect_by_key(readings, ["site"], "level", distinct=True).collect()
+    assert {r["site"]: r["values"] for r in distinct} == {"north": [2, 9], "south": [4]}
 
 
 def test_fold_and_two_level_aggregate(spark):

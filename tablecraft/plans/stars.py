@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions import finite_double, split_fields
+from tablecraft.operators.groups import radius_groups
 from tablecraft.operators.ranking import top_k
 from tablecraft.operators.relational import describe, histogram, hit_rate
 from tablecraft.operators.spatial import farthest_pair as farthest_pair_of
@@ -75,6 +76,11 @@ def neighbour_pairs(points: DataFrame, radius: float = 10.0) -> DataFrame:
     return radius_pairs(points, radius)
 
 
+def star_groups(points: DataFrame, radius: float = 10.0) -> DataFrame:
+    """The group of every object, where neighbours closer than ``radius`` hang together: id, group_id, group_size."""
+    return radius_groups(points, radius)
+
+
 def star_catalogue_report(points: DataFrame, radius: float = 10.0, k: int = 10) -> DataFrame:
     """Summary, brightest object, histogram, farthest pair and densest objects as one table."""
     s = magnitude_summary(points)
@@ -159,6 +165,11 @@ def star_neighbour_pairs_job(spark, base_dir):
     return neighbour_pairs(load_points(spark, base_dir), 10.0)
 
 
+def star_groups_job(spark, base_dir):
+    """Groups of objects that hang together through neighbours closer than radius ten."""
+    return star_groups(load_points(spark, base_dir), 10.0)
+
+
 def region_star_share_job(spark, base_dir):
     """Share of objects brighter than magnitude 20."""
     return hit_rate(load_points(spark, base_dir), F.col("magnitude") < 20, 1.0)

@@ -59,6 +59,15 @@ SELECT a.id AS id_a, b.id AS id_b, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y)
 FROM points a JOIN points b ON a.id < b.id
 WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < 10"""
 
+STAR_GROUPS_SQL = f"""WITH RECURSIVE {POINTS_SQL}, links AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b FROM points a JOIN points b
+    ON sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) < 10
+), reached AS (
+  SELECT id, id AS other FROM points
+  UNION SELECT reached.id, links.b FROM reached JOIN links ON links.a = reached.other
+), grouped AS (SELECT id, min(other) AS group_id FROM reached GROUP BY id)
+SELECT id, group_id, count(*) OVER (PARTITION BY group_id)::BIGINT AS group_size FROM grouped"""
+
 REGION_STAR_SHARE_SQL = f"""{_WITH}
 SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE magnitude < 20)::BIGINT AS hits,
        1.0 * count(*) FILTER (WHERE magnitude < 20) / nullif(count(*), 0) AS share FROM points"""

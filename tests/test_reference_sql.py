@@ -51,6 +51,7 @@ CASES = [
     (stars.farthest_pair_job, stars_sql.FARTHEST_PAIR_SQL),
     (stars.densest_stars_job, stars_sql.DENSEST_STARS_SQL),
     (stars.star_neighbour_pairs_job, stars_sql.STAR_NEIGHBOUR_PAIRS_SQL),
+    (stars.star_groups_job, stars_sql.STAR_GROUPS_SQL),
     (stars.region_star_share_job, stars_sql.REGION_STAR_SHARE_SQL),
     (meter.ingest_meter_readings_job, meter_sql.INGEST_METER_READINGS_SQL),
     (meter.meter_usage_report_job, meter_sql.METER_USAGE_REPORT_SQL),

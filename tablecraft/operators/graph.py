@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tablecraft.session import checkpoint_dir
 
 
+def _fingerprint(links: DataFrame):
+    """Two values that are the same for the same set of links."""
+    return links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: ``id, component``.
 
@@ -24,6 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_dir(links.sparkSession)  # checkpoint() needs the shared folder to be set
     smaller, larger = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     links = links.select(smaller, larger).where("a < b").distinct().checkpoint()
+    before = _fingerprint(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
@@ -31,7 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = outward.groupBy("b").agg(F.min("a").alias("to"))
         inward = outward.join(least, "b").select("to", F.when(F.col("a") == F.col("to"), F.col("b")).otherwise(F.col("a")).alias("b"))
         after = inward.select(F.col("to").alias("a"), "b").distinct().checkpoint()
-        if after.count() == links.count() and after.join(links, ["a", "b"], "left_anti").isEmpty():
+        state = _fingerprint(after)
+        if state == before:
             members = after.select(F.col("b").alias("id"), F.col("a").alias("component"))
             return members.unionByName(after.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct())
-        links = after
+        links, before = after, state

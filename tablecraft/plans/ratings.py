@@ -14,9 +14,12 @@ by each user's and item's rating count.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -368,7 +371,14 @@ def _best_unseen(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFra
 
 
 def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10, item_blocks: int = 10) -> DataFrame:
-    """Every user's ``k`` best-scored items among those the user has not rated.
+    """Every user's ``k`` best-scored items among those the user has not rated."""
+    return best_unseen_items(model.userFactors, model.itemFactors, current, k, item_blocks)
+
+
+def best_unseen_items(
+    user_factors: DataFrame, item_factors: DataFrame, current: DataFrame, k: int = 10, item_blocks: int = 10
+) -> DataFrame:
+    """The ``k`` best-scored items that each user of ``user_factors`` has no rating for in ``current``.
 
     Users and items are dealt over blocks, and a task scores one block of users
     against one of items.  Rated items are masked before the best are chosen, so
@@ -380,12 +390,12 @@ def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10, item_bloc
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     rated = current.groupBy("user", item_block).agg(F.collect_list("item").alias("rated"))
     users = (
-        model.userFactors.select(F.col("id").alias("user"), "features", every(item_blocks).alias("item_block"))
+        user_factors.select(F.col("id").alias("user"), "features", every(item_blocks).alias("item_block"))
         .join(rated, ["user", "item_block"], "left")
         .withColumn("rated", F.coalesce("rated", F.array().cast("array<int>")))
         .withColumn("user_block", F.pmod(F.xxhash64("user"), F.lit(user_blocks)))
     )
-    items = model.itemFactors.withColumnRenamed("id", "item").select(
+    items = item_factors.withColumnRenamed("id", "item").select(
         "item", "features", item_block, every(user_blocks).alias("user_block")
     )
     blocks = ["user_block", "item_block"]
@@ -427,15 +437,19 @@ def recommend_for_new_user(current: DataFrame, k: int = 10, **als_params) -> Dat
         newcomer.unpersist()
 
 
+def fit_at_once(spark: SparkSession, fit: Callable, settings: Sequence, at_once: int = 4) -> list:
+    """``fit(setting)`` for every setting, a few at a time, so that one fit's small stages don't leave the cluster idle."""
+    with ThreadPool(at_once) as pool:
+        return pool.map(inheritable_thread_target(spark)(fit), settings, chunksize=1)
+
+
 def als_iteration_sweep(current: DataFrame, iterations=(1, 2, 3, 5, 7, 9, 11), rank: int = 20, reg: float = 0.01) -> DataFrame:
     """Training error after each iteration count, every fit on the same cached ratings."""
     spark = current.sparkSession
     current = current.select("user", "item", "rating").persist()
     try:
-        rows = []
-        for it in iterations:
-            model = train_als(current, rank=rank, iterations=it, reg=reg)
-            rows.append((it, training_mse(model, current).first()["mse"]))
+        error = lambda it: training_mse(train_als(current, rank=rank, iterations=it, reg=reg), current).first()["mse"]
+        rows = list(zip(iterations, fit_at_once(spark, error, iterations)))
     finally:
         current.unpersist()
     return spark.createDataFrame(rows, "iterations int, training_mse double")

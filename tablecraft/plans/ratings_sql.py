@@ -75,3 +75,16 @@ RATING_COUNT_DISTRIBUTION_SQL = f"""WITH {RATINGS_SQL}, u AS (SELECT "user", cou
 SELECT (1::BIGINT << (length(bin(n)) - 1)) AS bucket_low, (1::BIGINT << length(bin(n))) - 1 AS bucket_high,
        count(*)::BIGINT AS users, sum(n)::BIGINT AS ratings
 FROM u GROUP BY ALL"""
+
+SIMILAR_TITLES_SQL = f"""{_WITH}, size AS (SELECT item, sqrt(sum(rating * rating)) AS size FROM current_ratings GROUP BY item),
+pairs AS (
+  SELECT a.item, b.item AS similar_item, count(*)::BIGINT AS n_common, sum(a.rating * b.rating) AS product
+  FROM current_ratings a JOIN current_ratings b ON a."user" = b."user" AND a.item <> b.item GROUP BY ALL
+), alike AS (
+  SELECT pairs.*, round(product / (s.size * o.size), 9) AS similarity
+  FROM pairs JOIN size s USING (item) JOIN size o ON o.item = similar_item
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY item ORDER BY similarity DESC, similar_item) AS INTEGER) AS rank FROM alike
+)
+SELECT item, t.title, rank, similar_item, o.title AS similar_title, n_common, similarity
+FROM ranked LEFT JOIN titles t USING (item) LEFT JOIN titles o ON o.item = similar_item WHERE rank <= 10"""

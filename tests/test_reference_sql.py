@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare, data_dir, duckdb_rows
-from tablecraft.plans import census, corpus, meter, quality, ratings, stars, weblog
+from tablecraft.plans import census, corpus, meter, quality, ratings, similarity, stars, weblog
 from tablecraft.plans import census_sql, corpus_sql, meter_sql, quality_sql, ratings_sql, stars_sql, weblog_sql
 from tablecraft.streaming import corpus as corpus_stream
 from tablecraft.streaming import meter as meter_stream
@@ -84,6 +84,7 @@ CASES = [
     (ratings.rating_value_counts_job, ratings_sql.RATING_VALUE_COUNTS_SQL),
     (ratings.rating_strings_by_user_job, ratings_sql.RATING_STRINGS_BY_USER_SQL),
     (ratings.user_rating_history_job, ratings_sql.USER_RATING_HISTORY_SQL),
+    (similarity.similar_titles_job, ratings_sql.SIMILAR_TITLES_SQL),
     (quality.quarantine_summary_job, quality_sql.QUARANTINE_SUMMARY_SQL),
     (weblog.host_request_gaps_job, weblog_sql.HOST_REQUEST_GAPS_SQL),
     (weblog.visitor_sessions_job, weblog_sql.VISITOR_SESSIONS_SQL),

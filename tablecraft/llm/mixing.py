@@ -4,7 +4,8 @@ Words are counted per source, each source gets a target and with it a
 repetition rate, and every document is taken floor(rate) times, plus once
 more with a probability equal to the rate's fraction.  That draw is a seeded
 hash of the document's id, so a rerun, a retried task or another partitioning
-takes the same copies.
+takes the same copies.  Of some seeds, each source uses the one that meets its
+target best.
 
 The only shuffles carry one row per source and task; the rates come back to
 the documents through a join that Spark broadcasts when it has measured the
@@ -16,12 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.words import word_count
 from tablecraft.operators.sampling import hash_uniform
 
+#: Seeds tried per source.
+SEEDS = 32
+
 
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0
@@ -52,6 +56,33 @@ def source_targets(
     )
 
 
+def _source_rates(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int) -> DataFrame:
+    """Per source: (source, source_size, target, rate, seed), the seed being the one whose draws come nearest the target.
+
+    A source of few documents can be far off with any one seed, so the words
+    that ``SEEDS`` seeds would take are added up in one aggregation.
+    """
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
+    targets = targets.withColumn("rate", rate)
+    drawn = sized.withColumnRenamed("source", "_source").join(targets, F.col("_source").eqNullSafe(F.col("source")))
+    missing = F.col("target") - F.floor("rate") * F.col("source_size")
+    off = [
+        F.struct(F.abs(F.sum(F.when(_once_more(F.lit(s)), F.col("size")).otherwise(0)) - missing).alias("off"), F.lit(s).alias("seed"))
+        for s in range(seed, seed + SEEDS)
+    ]
+    return (
+        drawn.groupBy("source", "source_size", "target", "rate").agg(F.array_min(F.array(*off)).alias("best"))
+        .select("source", "source_size", "target", "rate", F.col("best.seed").alias("seed"))
+    )
+
+
+def _once_more(seed: Column, doc_id: str = "doc_id") -> Column:
+    """Whether a document gets the copy that its rate's fraction gives with that probability."""
+    return hash_uniform(seed, doc_id) < F.col("rate") - F.floor("rate")
+
+
 def plan_mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 7
 ) -> DataFrame:
@@ -61,14 +92,11 @@ def plan_mix(
     or empty text has size 0 and takes nothing from the target.  A null source
     is a source of its own.  Rows that repeat a doc_id are drawn alike.
     """
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rates = source_targets(per_source, weights, share, most).withColumnRenamed("source", "_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    extra = hash_uniform(seed, "doc_id") < rate - F.floor(rate)
+    rates = _source_rates(docs, weights, share, most, seed)
+    sized = docs.select("doc_id", F.col("source").alias("_source"), word_count("text").alias("size"))
     return (
-        sized.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", F.floor(rate) + extra.cast("long"))
+        sized.join(rates, F.col("_source").eqNullSafe(F.col("source")))
+        .withColumn("copies", F.floor("rate") + _once_more(F.col("seed")).cast("long"))
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )
 
@@ -78,18 +106,15 @@ def mix(
 ) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the mix takes it, with the same columns.
 
-    A source whose texts hold no words passes through once.
+    A source whose texts hold no words passes through once.  Columns may have any names.
     """
-    sized = docs.select("source", word_count("text").alias("size"))
-    rates = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    rates = rates.select(F.struct("source").alias("_mix_source"), rate.alias("_mix_rate"))
-    copies = F.floor("_mix_rate") + (
-        hash_uniform(seed, docs["doc_id"]) < F.col("_mix_rate") - F.floor("_mix_rate")
-    ).cast("long")
+    rates = _source_rates(docs, weights, share, most, seed)
+    copies = F.floor("rate") + _once_more(F.col("seed"), "doc.doc_id").cast("long")
     return (
-        docs.join(rates, docs["source"].eqNullSafe(F.col("_mix_source.source")))
-        .where(copies > 0)
-        .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), copies)))
-        .select(*(docs[c] for c in docs.columns))
+        docs.select(F.struct("*").alias("doc"))
+        .join(rates, F.col("doc.source").eqNullSafe(F.col("source")))
+        .select("doc", copies.alias("copies"))
+        .where("copies > 0")
+        .select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        .select("doc.*")
     )

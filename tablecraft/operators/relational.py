@@ -24,6 +24,23 @@ def subtract_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.join(right, cond, "left_anti")
 
 
+def delivery_changes(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every distinct record of two deliveries with its copies: ``columns``, kept, added, removed.
+
+    A record is a row's ``columns``, NULL being equal to NULL.  Both deliveries
+    are counted in one aggregation, which adds up copies before the shuffle, so
+    no join is needed and a record repeated very often is no hot key.
+    """
+    copies = old.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
+    )
+    counted = copies.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    kept = F.least("_old", "_new")
+    return counted.select(
+        *columns, kept.alias("kept"), (F.col("_new") - kept).alias("added"), (F.col("_old") - kept).alias("removed")
+    )
+
+
 def concat_by_key(
     df: DataFrame, keys: Sequence[str], col: str, order: Sequence[str], out: str = "text", also: Sequence[Column] = ()
 ) -> DataFrame:

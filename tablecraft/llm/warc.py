@@ -99,10 +99,12 @@ def write_archives(pages: DataFrame, path: str, piece_chars: int = 32_768, least
     Rows without a page_id can't be named and are left out; of rows that repeat
     one, one is written.
     """
-    plan = record_plan(pages, least_bytes)
+    # the row with the smallest digest is written, so one plan per page_id is enough, and the texts move only once
+    plan = record_plan(pages, least_bytes).groupBy("page_id").agg(F.min(F.struct("digest", "refers_to")).alias("plan"))
     once = F.row_number().over(Window.partitionBy("page_id").orderBy("digest"))
     payloads = pages.select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
-    rows = payloads.join(plan, ["page_id", "digest"]).select("page_id", "url", "html", "digest", "refers_to").withColumn("_nr", once).where("_nr = 1").drop("_nr")
+    written = payloads.join(plan, "page_id").withColumn("_nr", once).where("_nr = 1")
+    rows = written.select("page_id", "url", "html", "digest", "plan.refers_to")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "url", "html", "digest", "refers_to"]

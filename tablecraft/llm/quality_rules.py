@@ -40,19 +40,17 @@ class CompressionBands:
     level: int = 3
 
 
-def fit_bands(docs: DataFrame, labels: DataFrame, sample: int = 20_000, least: int = 40, margin: float = 0.015) -> CompressionBands:
-    """Bands around the ratios of texts that are labelled good.
-
-    ``labels`` has doc_id and quality (1 for good).  Of the good rows ``sample``
-    are taken by a hash of their id, and of these the texts that pass the word
-    rules.  Lengths are classed by powers of two from 256 bytes on; the limits of a
-    class, and of chunks, leave out half a percent at each end and then widen by
-    ``margin``.  Where fewer than ``least`` texts or chunks are at hand, the default
-    limits hold.
+def fit_bands(docs: DataFrame, labels: DataFrame, least: int = 40, margin: float = 0.015) -> CompressionBands:
+    """Bands around the ratios of all texts that are labelled good and pass the word rules.
+
+    ``labels`` has doc_id and quality (1 for good).  Lengths are classed by powers
+    of two from 256 bytes on; the limits of a class, and of chunks, leave out half a
+    percent at each end and then widen by ``margin``.  Where fewer than ``least``
+    texts or chunks are at hand, the default limits hold.  Ratios are counted to
+    four decimals, so a class takes no more memory with more texts.
     """
     usual = CompressionBands()
-    chosen = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    good = labels.where("quality = 1").select("doc_id").distinct()
 
     @F.pandas_udf("array<struct<length_class: int, ratio: double>>")
     def ratios(texts: pd.Series) -> pd.Series:
@@ -69,8 +67,11 @@ def fit_bands(docs: DataFrame, labels: DataFrame, sample: int = 20_000, least: i
             out.append([{"length_class": c, "ratio": len(squeeze.compress(part)) / len(part)} for c, part in parts])
         return pd.Series(out, dtype=object)
 
-    measured = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.inline(ratios("text")))
-    limits = measured.groupBy("length_class").agg(F.count(F.lit(1)).alias("n"), F.percentile("ratio", F.array(F.lit(0.005), F.lit(0.995))).alias("ends"))
+    # measured before the join, so that ratios are shuffled and not texts
+    measured = docs.select("doc_id", ratios("text").alias("ratios")).join(good, "doc_id").select(F.inline("ratios"))
+    counted = measured.groupBy("length_class", F.round("ratio", 4).alias("ratio")).agg(F.count(F.lit(1)).alias("n"))
+    ends = F.percentile("ratio", F.array(F.lit(0.005), F.lit(0.995)), F.col("n")).alias("ends")
+    limits = counted.groupBy("length_class").agg(F.sum("n").alias("n"), ends)
     # one row per length class
     found = {r.length_class: (r.ends[0] - margin, r.ends[1] + margin) for r in limits.where(F.col("n") >= least).collect()}
     starts = {size for size, _, _ in usual.whole} | {1 << c for c in range(8, 32)}

@@ -1,7 +1,9 @@
-"""Byte-level BPE with the tokenizers library, driven by a file of token ranks.
+"""Byte-level BPE with the tokenizers and tiktoken libraries, driven by a file of token ranks.
 
 A rank file lists the bytes of every token in the order in which merges apply.
-The library works on characters, so each byte gets a letter of its own: the
+tiktoken encodes several times faster and serves where only ids are wanted;
+tokenizers also gives the place of each token and takes white space of any length.
+The latter works on characters, so each byte gets a letter of its own: the
 vocabulary is written in these letters, texts are mapped to them before they are
 merged, and decoding turns the letters' bytes back into text.  A character that
 takes several bytes may be split over tokens; its bytes are put together before
@@ -22,6 +24,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -77,6 +80,12 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=1)
+def _encoding(tokens: tuple[bytes, ...]) -> tiktoken.Encoding:
+    ranks = {token: rank for rank, token in enumerate(tokens) if token}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _pieces(text: str) -> Iterator[tuple[int, str]]:
     """A text in pieces that encode like the whole, each with the place where it begins."""
     start = 0
@@ -145,18 +154,23 @@ def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """
     spark = docs.sparkSession
     table = load_ranks(spark, ranks)
-    shared = spark.sparkContext.broadcast((build_tokenizer(table), table))
+    shared = spark.sparkContext.broadcast((build_tokenizer(table), tuple(table)))
+
+    def token_ids(piece: str, encoding: tiktoken.Encoding) -> list[int]:
+        if len(piece) > 2 * PIECE_CHARS:  # white space without a cut; tiktoken fails on a million characters of it
+            return _tokenizer(shared.value[0]).encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        return encoding.encode_ordinary(piece)
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        definition, table = shared.value
-        tokenizer, names = _tokenizer(definition), [str(i) for i in range(len(table))]
+        table = shared.value[1]
+        encoding, names = _encoding(table), [str(i) for i in range(len(table))]
         for texts in batches:
             rows = []
             for text in texts:
                 count, listed, plain = 0, sha256(), sha256()
                 for _, piece in _pieces(text or ""):
-                    ids = tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids  # without offsets
+                    ids = token_ids(piece, encoding)
                     listed.update((" " * (count > 0 and len(ids) > 0) + " ".join([names[i] for i in ids])).encode())
                     plain.update(b"".join([table[i] for i in ids]))
                     count += len(ids)

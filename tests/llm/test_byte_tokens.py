@@ -65,3 +65,9 @@ def test_split_character_is_put_together(spark, ranks, library):
     assert len(ids) > 1
     tokens = spark.createDataFrame([(ids,), (ids[:1],), (None,)], "token_ids array<int>")
     assert [r["decoded"] for r in byte_tokens.decode(tokens, ranks).collect()] == ["ꙮ", "�", ""]
+
+
+def test_digests_of_very_long_white_space(spark, ranks):
+    text = "a" + "\n " * 1_000_000
+    row = byte_tokens.token_digests(spark.createDataFrame([(1, text)], "doc_id long, text string"), ranks).first()
+    assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()

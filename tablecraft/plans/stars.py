@@ -15,7 +15,7 @@ from tablecraft.operators.groups import radius_groups
 from tablecraft.operators.ranking import top_k
 from tablecraft.operators.relational import describe, histogram, hit_rate
 from tablecraft.operators.spatial import farthest_pair as farthest_pair_of
-from tablecraft.operators.spatial import neighbour_counts, radius_pairs
+from tablecraft.operators.spatial import crowded_points, neighbour_counts, radius_pairs
 from tablecraft.session import source_table_path
 from tablecraft.sources.store import overwrite_table
 from tablecraft.sources.tables import read_raw
@@ -67,7 +67,7 @@ def magnitude_histogram(points: DataFrame, width: float = 1.0) -> DataFrame:
 
 def densest(points: DataFrame, radius: float = 10.0, k: int = 10) -> DataFrame:
     """The ``k`` objects with the most neighbours closer than ``radius`` (itself included)."""
-    counts = neighbour_counts(points, radius)
+    counts = neighbour_counts(crowded_points(points.select("id", "x", "y"), radius, k), radius)
     return top_k(counts, [F.col("n").desc(), F.col("id").asc()], k).select("rank", "id", "n")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tablecraft.operators.ordered import max_before, with_index, zip_rows
 from tablecraft.operators.ranking import most_frequent, top_k, top_k_per_key
 from tablecraft.operators.sampling import poisson_thresholds, sample_distinct, sample_with_replacement
-from tablecraft.operators.spatial import farthest_pair, neighbour_counts, radius_pairs
+from tablecraft.operators.spatial import crowded_points, farthest_pair, neighbour_counts, radius_pairs
+from tablecraft.plans.stars import densest
 
 
 def test_with_index_has_no_gaps_for_sparse_ids(spark):
@@ -214,3 +215,14 @@ def test_consecutive_pairs_ignore_the_session_time_zone(spark):
         assert got == list(zip(ordered, ordered[1:]))
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_densest_points_are_found_among_few(spark):
+    """Most points are left out before neighbours are counted, and the best stay the same."""
+    dice = random.Random(6)
+    spots = [(dice.gauss(-300, 9), dice.gauss(40, 9)) for _ in range(300)] + [(dice.uniform(-2000, 2000), dice.uniform(-2000, 2000)) for _ in range(3000)]
+    points = spark.createDataFrame([(f"p{i}", x, y) for i, (x, y) in enumerate(spots)], "id string, x double, y double")
+    assert 0 < crowded_points(points, 10.0, 10).count() < 600
+    best = neighbour_counts(points, 10.0).orderBy(F.col("n").desc(), "id").limit(10).collect()
+    assert [(r["id"], r["n"]) for r in densest(points).collect()] == [(r["id"], r["n"]) for r in best]
+    assert densest(points.limit(4)).count() == 4

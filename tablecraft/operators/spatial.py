@@ -161,25 +161,38 @@ def neighbour_counts(
     )
 
 
+# Points per searched place whose neighbours are counted to learn how many the best have.
+_TRIED = 10
+
+
 def crowded_points(points: DataFrame, radius: float, k: int, x: str = "x", y: str = "y") -> DataFrame:
     """The rows that decide which ``k`` points have the most neighbours closer than ``radius``.
 
-    All points of a cell with half the radius as its side are neighbours, so the
-    ``k`` points in the fullest of these cells give a count that the best must
-    reach.  A point has no more neighbours than the three by three cells of side
-    ``radius`` around it hold.  Only cells that can reach that count are kept,
-    with the cells around them: there neighbour counts stay whole, and a point
-    whose neighbours are cut can't have been among the best.
+    The neighbours of a few points in the fullest cells are counted first: the
+    best ``k`` must reach the ``k``-th of these counts.  A point has no more
+    neighbours than the three by three cells of side ``radius`` around it hold.
+    Only cells that can reach that count are kept, with the cells around them:
+    there neighbour counts stay whole, and a point whose neighbours are cut
+    can't have been among the best.
     """
     _check_radius(radius)
     half = [F.floor(F.col(c) / F.lit(radius / 2)) for c in (x, y)]
     small = points.groupBy(half[0].alias("hx"), half[1].alias("hy")).agg(F.count(F.lit(1)).alias("n"))
     fullest = small.orderBy(F.col("n").desc()).limit(k)
-    bounds = fullest.select(F.explode(F.array_repeat("n", F.least("n", F.lit(k)).cast("int"))).alias("n")).orderBy(F.col("n").desc()).limit(k)
-    reached = bounds.agg(F.when(F.count(F.lit(1)) == k, F.min("n")).otherwise(0).alias("least"))
-
     around = F.explode(_offset_array([(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])).alias("o")
     moved = [(F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy")]
+
+    placed = points.select(F.col(x).alias("px"), F.col(y).alias("py"), half[0].alias("hx"), half[1].alias("hy"))
+    tried = placed.join(F.broadcast(fullest), ["hx", "hy"]).orderBy(F.col("n").desc()).limit(k * _TRIED)
+    tried = tried.agg(F.collect_list(F.struct("px", "py", "hx", "hy")).alias("all")).select(F.posexplode("all").alias("nr", "t"))
+    tried = tried.select("nr", "t", F.shiftright("t.hx", 1).alias("cx"), F.shiftright("t.hy", 1).alias("cy"))
+    near = placed.withColumns({"cx": F.shiftright("hx", 1), "cy": F.shiftright("hy", 1)}).join(
+        F.broadcast(tried.select("*", around).select("nr", "t", *moved)), ["cx", "cy"]
+    )
+    close = near.where(distance(F.col("px"), F.col("py"), F.col("t.px"), F.col("t.py")) < F.lit(radius))
+    counts = close.groupBy("nr").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc()).limit(k)
+    reached = counts.agg(F.when(F.count(F.lit(1)) == k, F.min("n")).otherwise(0).alias("least"))
+
     cells = small.groupBy(F.shiftright("hx", 1).alias("cx"), F.shiftright("hy", 1).alias("cy")).agg(F.sum("n").alias("n"))
     held = cells.select("*", around).select(*moved, "n").groupBy("cx", "cy").agg(F.sum("n").alias("most"))
     able = held.crossJoin(F.broadcast(reached)).where("most >= least")

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -226,3 +227,16 @@ def test_densest_points_are_found_among_few(spark):
     best = neighbour_counts(points, 10.0).orderBy(F.col("n").desc(), "id").limit(10).collect()
     assert [(r["id"], r["n"]) for r in densest(points).collect()] == [(r["id"], r["n"]) for r in best]
     assert densest(points.limit(4)).count() == 4
+
+
+def test_crowded_points_of_wide_clusters(spark):
+    """Only the fullest of many clusters wider than a cell stays, with its best points and all their neighbours."""
+    dice = np.random.default_rng(7)
+    sizes = [300] + [200] * 30
+    spots = [dice.normal((100 * i, -100), 8, (size, 2)) for i, size in enumerate(sizes)]
+    rows = [(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(np.concatenate(spots))]
+    points = spark.createDataFrame(rows, "id string, x double, y double")
+    crowded = crowded_points(points, 10.0, 5)
+    assert crowded.count() <= 300
+    best = [df.orderBy(F.col("n").desc(), "id").limit(5).collect() for df in (neighbour_counts(d, 10.0) for d in (points, crowded))]
+    assert best[0] == best[1]

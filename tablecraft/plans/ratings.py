@@ -272,8 +272,9 @@ def train_als(
 ) -> ALSModel:
     """Explicit-feedback ALS; lineage is cut at the session's checkpoint folder.
 
-    Scoring takes a task for each pair of a user and an item block, so only the
-    number of user blocks follows the shuffle partitions.
+    There is a block of users for every task slot.  Each iteration sends the item
+    factors to all user blocks, so blocks that follow the shuffle partitions,
+    which grow with the data, would make iterations slower than the data does.
     """
     spark = current.sparkSession
     checkpoint_dir(spark)
@@ -288,7 +289,7 @@ def train_als(
         implicitPrefs=False,
         nonnegative=False,
         seed=seed,
-        numUserBlocks=_user_blocks(spark),
+        numUserBlocks=max(10, spark.sparkContext.defaultParallelism),
         numItemBlocks=item_blocks,
         checkpointInterval=10,
     )

@@ -185,3 +185,16 @@ def test_saved_model_scores_the_best_known_items(spark, tmp_path, monkeypatch):
     users = ratings.load_current(spark, base).select("user").distinct().count()
     assert first == again and len(first) == users * len({i for _, i in first}) == users * 10
     assert None not in first.values()
+
+
+def test_user_blocks_do_not_follow_the_shuffle_partitions(spark):
+    """More partitions for more data leave the model's blocks at one for each task slot, ten at least."""
+    slots = max(10, spark.sparkContext.defaultParallelism)
+    rows = [(user, user % 7 + 1, float(user % 5 + 1)) for user in range(1, 200)]
+    current = spark.createDataFrame(rows, "user int, item int, rating double")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * slots)
+    try:
+        assert ratings.train_als(current, rank=2, iterations=1).userFactors.rdd.getNumPartitions() == slots
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

@@ -35,9 +35,11 @@ def tuning_report(
 
     A held-out rating whose item nobody else rated can't be predicted and counts
     as unscored.  ``baseline_mse`` is the error of predicting each item's mean
-    training rating.  All fits share one cached training set.  Without training
-    or scored rows the errors over them are NULL, and no setting is best.
+    training rating.  The ratings are parsed once, and all fits share one cached
+    training set.  Without training or scored rows the errors over them are
+    NULL, and no setting is best.
     """
+    current = current.select("user", "item", "rating", "ts").persist()
     training, held_out = (part.select("user", "item", "rating") for part in hold_out_newest(current))
     training = training.persist()
     means = training.groupBy("item").agg(F.avg("rating").alias("mean"))
@@ -56,6 +58,7 @@ def tuning_report(
         settings = list(product(ranks, regularisations))
         found = fit_at_once(current.sparkSession, errors, settings)
     finally:
+        current.unpersist()
         training.unpersist()
         scored.unpersist()
     best = min(((test, *setting) for setting, (_, test) in zip(settings, found) if test is not None), default=())

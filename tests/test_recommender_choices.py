@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.plans import similarity, tuning
 
@@ -70,3 +71,18 @@ def test_no_held_out_rating_reaches_a_fit(spark, monkeypatch):
 def test_report_without_ratings(spark):
     report = tuning.tuning_report(spark.createDataFrame([], SCHEMA), ranks=(2,), regularisations=(0.1,)).collect()
     assert [tuple(r) for r in report] == [(2, 0.1, 0, 0, 0, None, None, None, False)]
+
+
+def test_tuning_report_computes_its_ratings_once(spark):
+    """However often the report needs the ratings, each row is made once."""
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(rating):
+        made.add(1)
+        return rating
+
+    rows = [(user, item, float((user + item) % 5 + 1), user + item) for user in range(1, 21) for item in range(1, 6)]
+    current = spark.createDataFrame(rows, SCHEMA).withColumn("rating", counted("rating"))
+    tuning.tuning_report(current, ranks=(2,), regularisations=(0.1,), iterations=1).collect()
+    assert made.value == len(rows)
